@@ -12,10 +12,15 @@ expressions:
 * ``ip_key``: a string whose byte order is address order: IPv4 before IPv6,
   each by numeric value (``10.0.0.9`` < ``10.0.0.10`` < ``::1``).  Two spellings
   of one address have the same key.
+
+Intermediate values are bound once with ``let`` (a one-element ``transform``)
+so the expression tree stays small however often a value is used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +28,12 @@ _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
 _HEXTET_PATTERN = r"^[0-9a-f]{1,4}$"
 _V4_TAIL = r"^(.*:)([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+)$"
+_EMPTY = "array<string>"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``body`` with ``value`` bound to one variable."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def _clean(text: Column) -> Column:
@@ -34,76 +45,107 @@ def _octets(v4: Column) -> Column:
     return F.transform(F.split(v4, r"\."), lambda o: o.cast("int"))
 
 
-def _v6_groups(s: Column) -> tuple[Column, Column]:
-    """Return (valid, eight expanded hex groups) for IPv6 text ``s``."""
-    # A trailing dotted quad (``::ffff:1.2.3.4``) stands for the last two groups.
+def _tail_as_hex(s: Column) -> Column:
+    """Replace a trailing dotted quad (``::ffff:1.2.3.4``) by two hex groups.
+
+    Returns null when the dotted quad is not a valid IPv4 address.
+    """
     tail = F.regexp_extract(s, _V4_TAIL, 2)
-    has_tail = tail != ""
-    tail_ok = tail.rlike(IPV4_PATTERN)
-    o = _octets(tail)
-    tail_hex = F.concat(
-        F.lower(F.hex(o[0] * 256 + o[1])), F.lit(":"), F.lower(F.hex(o[2] * 256 + o[3]))
+
+    def rewrite(o: Column) -> Column:
+        return F.concat(
+            F.regexp_extract(s, _V4_TAIL, 1),
+            F.lower(F.hex(o[0] * 256 + o[1])),
+            F.lit(":"),
+            F.lower(F.hex(o[2] * 256 + o[3])),
+        )
+
+    return (
+        F.when(tail == "", s)
+        .when(tail.rlike(IPV4_PATTERN), let(_octets(tail), rewrite))
     )
-    hexed = F.when(has_tail, F.concat(F.regexp_extract(s, _V4_TAIL, 1), tail_hex)).otherwise(s)
 
-    halves = F.split(hexed, "::")
-    n_halves = F.size(halves)
-    empty = F.array().cast("array<string>")
 
-    def groups(part: Column) -> Column:
-        return F.when(part == "", empty).otherwise(F.split(part, ":"))
+def _groups(part: Column) -> Column:
+    return F.when(part == "", F.array().cast(_EMPTY)).otherwise(F.split(part, ":"))
 
-    left = groups(halves[0])
-    right = F.when(n_halves == 2, groups(F.get(halves, 1))).otherwise(empty)
-    n_given = F.size(left) + F.size(right)
-    compressed = F.concat(
-        left, F.array_repeat(F.lit("0"), F.greatest(F.lit(0), 8 - n_given)), right
-    )
-    expanded = F.when(n_halves == 1, left).otherwise(compressed)
-    valid = (
-        s.contains(":")
-        & (~has_tail | tail_ok)
-        & (((n_halves == 1) & (n_given == 8)) | ((n_halves == 2) & (n_given <= 7)))
-        & F.forall(expanded, lambda g: g.rlike(_HEXTET_PATTERN))
-        & (F.size(expanded) == 8)
-    )
-    return valid, expanded
 
+def _expand(hexed: Column) -> Column:
+    """Eight hex groups of IPv6 text without a dotted quad; null when invalid."""
 
-def _compress_zero_run(joined: Column) -> Column:
-    """Write the longest run (two or more, first if tied) of zero groups as ``::``."""
-    padded = F.concat(F.lit(":"), joined, F.lit(":"))
-    result = joined
-    # Check shorter runs first so that longer runs, checked last, take precedence.
-    for run in range(2, 9):
-        pattern = ":0" * run + ":"
-        pos = F.instr(padded, pattern)
-        replaced = F.overlay(padded, F.lit("::"), pos, F.lit(len(pattern)))
-        stripped = F.regexp_replace(F.regexp_replace(replaced, r"^:(?!:)", ""), r"(?<!:):$", "")
-        result = F.when(pos > 0, stripped).otherwise(result)
-    return result
+    def from_halves(halves: Column) -> Column:
+        n = F.size(halves)
+        left = _groups(halves[0])
 
+        def with_right(right: Column) -> Column:
+            given = F.size(left) + F.size(right)
+            return (
+                F.when(n == 1, F.when(given == 8, left))
+                .when(
+                    given <= 7,
+                    F.concat(left, F.array_repeat(F.lit("0"), 8 - given), right),
+                )
+            )
 
-def ip_parts(text: Column) -> Column:
-    """Struct of ``canonical``, ``family`` and ``key``; all null when invalid."""
-    s = _clean(text)
-    is_v4 = s.rlike(IPV4_PATTERN)
-    v4_key = F.concat(
+        right = F.when(n == 2, _groups(F.get(halves, 1))).otherwise(F.array().cast(_EMPTY))
+        return F.when(n <= 2, let(right, with_right))
+
+    def checked(groups: Column) -> Column:
+        return F.when(F.forall(groups, lambda g: g.rlike(_HEXTET_PATTERN)), groups)
+
+    return let(let(F.split(hexed, "::"), from_halves), checked)
+
+
+def _compress(groups: Column) -> Column:
+    """Canonical text of eight groups: the longest zero run (first if tied) as ``::``."""
+
+    def from_padded(padded: Column) -> Column:
+        runs = [
+            F.when(F.instr(padded, ":0" * n + ":") > 0, F.struct(
+                F.instr(padded, ":0" * n + ":").alias("pos"), F.lit(2 * n + 1).alias("len")
+            ))
+            for n in range(8, 1, -1)
+        ]
+
+        def replace(best: Column) -> Column:
+            cut = F.overlay(padded, F.lit("::"), best["pos"], best["len"])
+            return F.regexp_replace(F.regexp_replace(cut, r"^:(?!:)", ""), r"(?<!:):$", "")
+
+        joined = F.regexp_replace(F.regexp_replace(padded, r"^:", ""), r":$", "")
+        return F.when(F.coalesce(*runs).isNull(), joined).otherwise(let(F.coalesce(*runs), replace))
+
+    text = F.array_join(F.transform(groups, lambda g: F.lower(F.conv(g, 16, 16))), ":")
+    return let(F.concat(F.lit(":"), text, F.lit(":")), from_padded)
+
+
+def _v6_parts(s: Column) -> Column:
+    def from_groups(groups: Column) -> Column:
+        key = F.concat(F.lit("6"), F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), ""))
+        return F.when(
+            groups.isNotNull(),
+            F.struct(
+                _compress(groups).alias("canonical"), F.lit(6).alias("family"), key.alias("key")
+            ),
+        )
+
+    return let(let(_tail_as_hex(s), _expand), from_groups)
+
+
+def _v4_parts(s: Column) -> Column:
+    key = F.concat(
         F.lit("4"),
         F.array_join(F.transform(_octets(s), lambda o: F.lpad(F.lower(F.hex(o)), 2, "0")), ""),
     )
-    v6_valid, groups = _v6_groups(s)
-    v6_key = F.concat(F.lit("6"), F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), ""))
-    v6_text = _compress_zero_run(
-        F.array_join(F.transform(groups, lambda g: F.lower(F.conv(g, 16, 16))), ":")
-    )
-    return (
-        F.when(is_v4, F.struct(s.alias("canonical"), F.lit(4).alias("family"), v4_key.alias("key")))
-        .when(
-            v6_valid,
-            F.struct(v6_text.alias("canonical"), F.lit(6).alias("family"), v6_key.alias("key")),
-        )
-    )
+    return F.struct(s.alias("canonical"), F.lit(4).alias("family"), key.alias("key"))
+
+
+def ip_parts(text: Column) -> Column:
+    """Struct of ``canonical``, ``family`` and ``key``; null when invalid."""
+
+    def parts(s: Column) -> Column:
+        return F.when(s.rlike(IPV4_PATTERN), _v4_parts(s)).when(s.contains(":"), _v6_parts(s))
+
+    return let(_clean(text), parts)
 
 
 def ip_canonical(text: Column) -> Column:

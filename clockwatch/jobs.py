@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clockwatch.functions.timefmt import utc_instant
 from clockwatch.model import Tables
-from clockwatch.plans import history, views
+from clockwatch.plans import documents, history, listing, rankings, statistics, views
 from clockwatch.session import checkpoint_dir, configure_session
 from clockwatch.sources.tables import read_tables
 
@@ -127,3 +127,99 @@ def run_latest_probe_time(spark, tables_dir):
 
 def run_most_recent_probes(spark, tables_dir, n=views.RECENT_PROBES):
     return views.most_recent_probes(_tables(spark, tables_dir), n)
+
+
+# ---------------------------------------------------------------- lists
+
+
+def run_server_list(spark, tables_dir, owner=None):
+    t = _tables(spark, tables_dir)
+    return listing.server_list(t, owner or first_server(t).owner_id)
+
+
+def run_server_list_all_owners(spark, tables_dir):
+    return listing.server_list_all_owners(_tables(spark, tables_dir))
+
+
+def run_server_detail(spark, tables_dir, dns_name=None):
+    t = _tables(spark, tables_dir)
+    return listing.server_detail(t, dns_name or first_server(t).dns_name)
+
+
+def run_owner_fleet_summary(spark, tables_dir):
+    return listing.owner_fleet_summary(_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- documents
+
+
+def run_history_documents(spark, tables_dir, seconds=history.HISTORY_SECONDS, now=None):
+    t = _tables(spark, tables_dir)
+    return documents.history_documents(t, seconds, _now(t, now))
+
+
+def run_history_document_for_owner(
+    spark, tables_dir, owner=None, seconds=history.HISTORY_SECONDS, now=None, address=None,
+    dns_name=None,
+):
+    t = _tables(spark, tables_dir)
+    return documents.history_document_for_owner(
+        t, owner or first_server(t).owner_id, seconds, _now(t, now), address, dns_name
+    )
+
+
+def run_history_document_parts(spark, tables_dir, seconds=history.HISTORY_SECONDS, now=None):
+    t = _tables(spark, tables_dir)
+    return documents.history_document_parts(t, seconds, _now(t, now))
+
+
+def run_server_list_documents(spark, tables_dir):
+    return documents.server_list_documents(_tables(spark, tables_dir))
+
+
+def run_server_list_document_for_owner(spark, tables_dir, owner=None):
+    t = _tables(spark, tables_dir)
+    return documents.server_list_document_for_owner(t, owner or first_server(t).owner_id)
+
+
+# ---------------------------------------------------------------- rankings
+
+
+def run_latest_probe_per_address(spark, tables_dir):
+    return rankings.latest_probe_per_address(_tables(spark, tables_dir))
+
+
+def run_most_recent_probes_per_owner(spark, tables_dir, n=views.RECENT_PROBES):
+    return rankings.most_recent_probes_per_owner(_tables(spark, tables_dir), n)
+
+
+def run_largest_offsets_per_owner(spark, tables_dir, n=views.RECENT_PROBES):
+    return rankings.largest_offsets_per_owner(_tables(spark, tables_dir), n)
+
+
+def run_unprobed_addresses(spark, tables_dir, seconds=history.HISTORY_SECONDS, now=None):
+    t = _tables(spark, tables_dir)
+    return rankings.unprobed_addresses(t, seconds, _now(t, now))
+
+
+# ---------------------------------------------------------------- statistics
+
+
+def run_offset_quantiles_by_address(spark, tables_dir):
+    return statistics.offset_quantiles_by_address(_tables(spark, tables_dir))
+
+
+def run_round_trip_quantiles_by_site(spark, tables_dir):
+    return statistics.round_trip_quantiles_by_site(_tables(spark, tables_dir))
+
+
+def run_distinct_addresses_by_site_day(spark, tables_dir):
+    return statistics.distinct_addresses_by_site_day(_tables(spark, tables_dir))
+
+
+def run_clock_drift_by_address(spark, tables_dir):
+    return statistics.clock_drift_by_address(_tables(spark, tables_dir))
+
+
+def run_unanswered_summary_by_site_day(spark, tables_dir):
+    return statistics.unanswered_summary_by_site_day(_tables(spark, tables_dir))

@@ -34,12 +34,12 @@ def has_at_most(df: DataFrame, n: int) -> bool:
 def join_dimension(
     facts: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Equi-join ``facts`` to ``dim`` on ``key`` (unique in ``dim``).
+    """Equi-join ``facts`` to ``dim`` on ``key`` columns (unique in ``dim``).
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, always
     keeping the fact side's rows as the driving side.
@@ -50,14 +50,23 @@ def join_dimension(
 
 
 def _split_hot_keys(
-    facts: DataFrame, dim: DataFrame, key: str, how: str, broadcast_rows: int, hot_rows: int
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str | list[str],
+    how: str,
+    broadcast_rows: int,
+    hot_rows: int,
 ) -> DataFrame:
+    keys = [key] if isinstance(key, str) else list(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
     hot = (
-        facts.where(F.col(key).isNotNull())
-        .groupBy(key)
+        facts.where(present)
+        .groupBy(*keys)
         .count()
         .where(F.col("count") > hot_rows)
-        .select(key)
+        .select(*keys)
     )
     # At most (fact rows / hot_rows) keys can be hot; check before broadcasting.
     if has_at_most(hot, 0) or not has_at_most(hot, broadcast_rows):
