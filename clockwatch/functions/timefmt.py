@@ -66,7 +66,7 @@ def parse_instant(text: Column) -> Column:
 def parse_seconds_us(text: Column) -> Column:
     """Microseconds from ``<signed decimal> second(s)``; null when invalid."""
     number = F.regexp_extract(text, _SECONDS, 1)
-    value = F.try_cast(number, "decimal(38,9)")
+    value = number.try_cast("decimal(38,9)")
     return F.when(
         text.rlike(_SECONDS), F.round(value * MICROS_PER_SECOND, 0).cast("bigint")
     )

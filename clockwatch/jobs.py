@@ -24,9 +24,23 @@ from pyspark.sql import functions as F
 
 from clockwatch.functions.timefmt import utc_instant
 from clockwatch.model import Tables
-from clockwatch.plans import documents, history, listing, rankings, statistics, views
+from clockwatch.model import ADDRESSES, PROBES, SERVERS, SITES
+from clockwatch.plans import (
+    deletes,
+    documents,
+    history,
+    ingest,
+    listing,
+    loading,
+    quality,
+    rankings,
+    registry,
+    statistics,
+    storage,
+    views,
+)
 from clockwatch.session import checkpoint_dir, configure_session
-from clockwatch.sources.tables import read_tables
+from clockwatch.sources.tables import read_input, read_tables, require_new_location, write_table, write_tables
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -223,3 +237,195 @@ def run_clock_drift_by_address(spark, tables_dir):
 
 def run_unanswered_summary_by_site_day(spark, tables_dir):
     return statistics.unanswered_summary_by_site_day(_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- registration
+
+
+def run_canonical_addresses(spark, tables_dir):
+    configure_session(spark)
+    return registry.canonical_addresses(read_input(spark, tables_dir, "dns_records"))
+
+
+def run_parse_registrations(spark, tables_dir):
+    configure_session(spark)
+    return registry.parse_registrations(read_input(spark, tables_dir, "registration_requests"))
+
+
+def run_resolve_addresses(spark, tables_dir):
+    configure_session(spark)
+    parsed = registry.parse_registrations(read_input(spark, tables_dir, "registration_requests"))
+    names = parsed.where(F.col("status") == "ok").select("dns_name")
+    return registry.resolve_addresses(names, read_input(spark, tables_dir, "dns_records"))
+
+
+def run_address_claim_conflicts(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return registry.address_claim_conflicts(read_input(spark, tables_dir, "dns_records"), t.addresses)
+
+
+def run_register_servers_batch(spark, tables_dir, out_dir=None):
+    """Register the request batch; new registry tables go to ``out_dir``."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "register_servers_batch", out_dir)
+    require_new_location(tables_dir, out)
+    receipts, _, _ = registry.register_servers_batch(
+        t,
+        read_input(spark, tables_dir, "registration_requests"),
+        read_input(spark, tables_dir, "dns_records"),
+        out,
+    )
+    return receipts
+
+
+# ---------------------------------------------------------------- loading
+
+
+def run_load_servers(spark, tables_dir, owner=None, out_dir=None):
+    """Insert the expected-server records for one owner; write the new servers table."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "load_servers", out_dir)
+    require_new_location(tables_dir, out)
+    decisions, servers = loading.load_servers(
+        t, read_input(spark, tables_dir, "expected_servers"), owner or first_server(t).owner_id
+    )
+    decisions = decisions.checkpoint(eager=True)
+    write_table(servers, out, SERVERS)
+    return decisions
+
+
+def run_load_addresses(spark, tables_dir, out_dir=None):
+    """Insert the DNS records as addresses by server name; write the new addresses table."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "load_addresses", out_dir)
+    require_new_location(tables_dir, out)
+    decisions, addresses = loading.load_addresses(t, read_input(spark, tables_dir, "dns_records"))
+    decisions = decisions.checkpoint(eager=True)
+    write_table(addresses, out, ADDRESSES)
+    return decisions
+
+
+def load_sites_into(spark, tables_dir, codes, out_dir=None):
+    """Insert site ``codes``; write the new sites table and return the decisions."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "load_sites", out_dir)
+    require_new_location(tables_dir, out)
+    decisions, sites = loading.load_sites(t, codes)
+    decisions = decisions.checkpoint(eager=True)
+    write_table(sites, out, SITES)
+    return decisions
+
+
+# ---------------------------------------------------------------- probe ingest
+
+
+def run_ingest_probe_reports(spark, tables_dir, out_dir=None, default_site=False):
+    """Load the probe reports into a new store folder; return the appended probes."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "ingest_probe_reports", out_dir)
+    require_new_location(tables_dir, out)
+    written, _ = ingest.ingest_into_store(
+        t, read_input(spark, tables_dir, "probe_reports"), out, default_site
+    )
+    return written
+
+
+def run_ingest_probe_reports_default_site(spark, tables_dir, out_dir=None):
+    return run_ingest_probe_reports(spark, tables_dir, out_dir, default_site=True)
+
+
+# ---------------------------------------------------------------- deletes
+
+
+def _write_remaining(remaining, out, names):
+    write_tables(remaining, out, names)
+
+
+def run_delete_servers_batch(spark, tables_dir, out_dir=None, owner_must_match=False):
+    """Apply the delete requests; write the remaining servers, addresses and probes."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "delete_servers", out_dir)
+    require_new_location(tables_dir, out)
+    result, remaining = deletes.delete_servers(
+        t, read_input(spark, tables_dir, "delete_requests"), owner_must_match
+    )
+    result = result.checkpoint(eager=True)
+    _write_remaining(remaining, out, (SERVERS, ADDRESSES, PROBES))
+    return result
+
+
+def run_delete_servers_for_owner(spark, tables_dir, out_dir=None):
+    return run_delete_servers_batch(spark, tables_dir, out_dir, owner_must_match=True)
+
+
+def run_delete_servers_like(spark, tables_dir, pattern="%.test", out_dir=None):
+    """Delete servers by LIKE pattern (default: names under the reserved .test domain)."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "delete_servers_like", out_dir)
+    require_new_location(tables_dir, out)
+    result, remaining = deletes.delete_servers_like(t, pattern)
+    result = result.checkpoint(eager=True)
+    _write_remaining(remaining, out, (SERVERS, ADDRESSES, PROBES))
+    return result
+
+
+def run_delete_sites(spark, tables_dir, codes=None, out_dir=None):
+    """Delete sites by code (all sites by default) with their probes."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "delete_sites", out_dir)
+    require_new_location(tables_dir, out)
+    result, remaining = deletes.delete_sites(t, codes)
+    result = result.checkpoint(eager=True)
+    _write_remaining(remaining, out, (SITES, PROBES))
+    return result
+
+
+# ---------------------------------------------------------------- quality
+
+
+def run_check_constraints(spark, tables_dir):
+    return quality.check_constraints(_tables(spark, tables_dir))
+
+
+def run_reconcile_servers(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return quality.reconcile_servers(t, read_input(spark, tables_dir, "expected_servers"))
+
+
+def run_purge_orphan_probes(spark, tables_dir, out_dir=None):
+    """Write the probe store without orphans; return the removed probes and why."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "purge_orphan_probes", out_dir)
+    require_new_location(tables_dir, out)
+    orphans, kept = quality.purge_orphan_probes(t)
+    orphans = orphans.checkpoint(eager=True)
+    write_table(kept, out, PROBES)
+    return orphans
+
+
+# ---------------------------------------------------------------- storage
+
+
+def run_load_probe_store(spark, tables_dir, out_dir=None):
+    """Validate and rewrite the four tables as a typed set; return the row counts."""
+    configure_session(spark)
+    out = output_dir(spark, "load_probe_store", out_dir)
+    counts, _ = storage.load_probe_store(spark, tables_dir, out)
+    return counts
+
+
+def run_compact_probe_store(spark, tables_dir, out_dir=None):
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "compact_probe_store", out_dir)
+    return storage.compact_probe_store(t.probes, out, source_root=tables_dir)
+
+
+def run_register_views(spark, tables_dir, owner=None, address=None, now=None,
+                       seconds=views.PROBE_HISTORY_SECONDS):
+    """Register tables and views; return the row count of each registered name."""
+    t = _tables(spark, tables_dir)
+    names = storage.register_views(t)
+    ph = storage.probe_history_sql(
+        spark, owner or first_server(t).owner_id, address or first_address(t), _now(t, now), seconds
+    )
+    return storage.view_counts(spark, names, ph)
