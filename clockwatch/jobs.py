@@ -35,11 +35,14 @@ from clockwatch.plans import (
     quality,
     rankings,
     registry,
+    reseed,
     statistics,
     storage,
     views,
 )
 from clockwatch.session import checkpoint_dir, configure_session
+from clockwatch.sources.tables import table_path
+from clockwatch.streaming import probes as streams
 from clockwatch.sources.tables import read_input, read_tables, require_new_location, write_table, write_tables
 
 
@@ -429,3 +432,72 @@ def run_register_views(spark, tables_dir, owner=None, address=None, now=None,
         spark, owner or first_server(t).owner_id, address or first_address(t), _now(t, now), seconds
     )
     return storage.view_counts(spark, names, ph)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_stream(start, out):
+    query = start(f"{out}/_checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_latest_probe_time(spark, source_dir, out_dir=None):
+    """Stream probe files under ``source_dir`` through the per-site maximum."""
+    configure_session(spark)
+    out = output_dir(spark, "stream_latest_probe_time", out_dir)
+    source = streams.read_probe_stream(spark, source_dir)
+    _run_stream(lambda ck: streams.start_latest_probe_time(source, f"{out}/result", ck), out)
+    return spark.read.parquet(f"{out}/result")
+
+
+def stream_unanswered_probes(spark, tables_dir, source_dir, out_dir=None):
+    """Stream probe files under ``source_dir`` through the unanswered join."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "stream_unanswered_probes", out_dir)
+    source = streams.read_probe_stream(spark, source_dir)
+    _run_stream(lambda ck: streams.start_unanswered_probes(source, t, f"{out}/result", ck), out)
+    return spark.read.parquet(f"{out}/result")
+
+
+def stream_most_recent_probes(spark, tables_dir, source_dir, out_dir=None, n=views.RECENT_PROBES):
+    """Stream probe files under ``source_dir`` through the top-n snapshots."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "stream_most_recent_probes", out_dir)
+    source = streams.read_probe_stream(spark, source_dir)
+    _run_stream(lambda ck: streams.start_most_recent_probes(source, t, f"{out}/result", ck, n), out)
+    return streams.current_most_recent_probes(spark, f"{out}/result")
+
+
+def stream_ingest_probe_reports(spark, tables_dir, source_dir, out_dir=None, default_site=False):
+    """Stream report files under ``source_dir`` into a new store; return the ingested probes."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "stream_ingest_probe_reports", out_dir)
+    source = streams.read_report_stream(spark, source_dir)
+    _run_stream(
+        lambda ck: streams.start_report_ingest(source, t, f"{out}/store", ck, default_site), out
+    )
+    return streams.ingested_probes(spark, f"{out}/store")
+
+
+# ---------------------------------------------------------------- seed
+
+
+def run_reseed_registry(spark, tables_dir, owner=None, out_dir=None):
+    """Reset and reload the registry into a new table set; return table row counts."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "reseed_registry", out_dir)
+    require_new_location(tables_dir, out)
+    tables, counts, rejected_addresses, rejected_reports = reseed.reseed_registry(
+        t,
+        read_input(spark, tables_dir, "expected_servers"),
+        read_input(spark, tables_dir, "probe_reports"),
+        owner or first_server(t).owner_id,
+    )
+    counts = counts.checkpoint(eager=True)
+    write_tables(tables, out)
+    rejected_addresses.write.parquet(f"{out}/address_quarantine.parquet")
+    rejected_reports.write.parquet(f"{out}/{ingest.QUARANTINE}.parquet")
+    return counts
