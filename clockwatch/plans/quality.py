@@ -18,13 +18,20 @@ from clockwatch.operators.joins import join_dimension
 _REPORT = "table_name string, rule string, key string, n_rows bigint"
 
 
-def _repeated(df: DataFrame, table: str, rule: str, value: Column) -> DataFrame:
-    """Values occurring more than once (nulls excluded)."""
+def _repeated(
+    df: DataFrame, table: str, rule: str, value: Column, same: Column | None = None
+) -> DataFrame:
+    """Values occurring more than once (nulls excluded).
+
+    ``same`` groups values that are equal though spelled differently; the
+    reported key is then the smallest spelling.
+    """
+    same = value if same is None else same
     return (
-        df.select(value.alias("v"))
+        df.select(value.alias("v"), same.alias("g"))
         .where(F.col("v").isNotNull())
-        .groupBy("v")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .groupBy("g")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("v").alias("v"))
         .where(F.col("n_rows") > 1)
         .select(
             F.lit(table).alias("table_name"),
@@ -78,7 +85,13 @@ def check_constraints(t: Tables) -> DataFrame:
         _repeated(t.sites, SITES, "primary_key:probe_site_id", F.col("probe_site_id")),
         _repeated(t.probes, PROBES, "primary_key:probe_attempt_id", F.col("probe_attempt_id")),
         _repeated(t.servers, SERVERS, "unique:dns_name", F.col("dns_name")),
-        _repeated(t.addresses, ADDRESSES, "unique:address", F.coalesce(ip_key(F.col("address")), F.col("address"))),
+        _repeated(
+            t.addresses,
+            ADDRESSES,
+            "unique:address",
+            F.col("address"),
+            F.coalesce(ip_key(F.col("address")), F.col("address")),
+        ),
         _repeated(t.sites, SITES, "unique:site_location_id", F.col("site_location_id")),
         _missing_parent(t.addresses, ADDRESSES, "server_id", t.servers, "server_id"),
         _missing_parent(t.probes, PROBES, "server_address_id", t.addresses, "server_address_id"),

@@ -47,7 +47,7 @@ def _first_entry(body: Column) -> tuple[Column, Column]:
     keys = F.json_object_keys(body)
     first = F.get(keys, 0)
     entries = F.map_entries(F.from_json(body, "map<string,string>"))
-    value = F.element_at(F.filter(entries, lambda e: e["key"] == first), -1)["value"]
+    value = F.try_element_at(F.filter(entries, lambda e: e["key"] == first), F.lit(-1))["value"]
     return first, value
 
 
