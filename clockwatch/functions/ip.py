@@ -166,3 +166,36 @@ def ip_key(text: Column) -> Column:
 def stored_family(address: Column) -> Column:
     """Family of a stored (already canonical) address: 6 when it has a colon."""
     return F.when(address.contains(":"), F.lit(6)).otherwise(F.lit(4))
+
+
+def _colons(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(":"), F.lit("")))
+
+
+def stored_address_key(address: Column) -> Column:
+    """``ip_key`` of a stored address, which is canonical text.
+
+    Built from plain string functions only (no lambdas), so it runs inside
+    generated code; it expands ``::`` by counting groups instead of
+    validating.  For any canonical address it equals ``ip_key``; raw input
+    must go through ``ip_key``.
+    """
+    a = F.lower(F.trim(address))
+    octets = F.split(a, r"\.")
+    v4 = F.concat(
+        F.lit("4"),
+        *[F.lpad(F.lower(F.conv(F.get(octets, i), 10, 16)), 2, "0") for i in range(4)],
+    )
+    left = F.substring_index(a, "::", 1)
+    right = F.substring_index(a, "::", -1)
+    n_left = F.when(left == "", 0).otherwise(_colons(left) + 1)
+    n_right = F.when(right == "", 0).otherwise(_colons(right) + 1)
+    missing = F.lit(8) - n_left - n_right
+    zeros = F.lit("0:0:0:0:0:0:0:0").substr(F.lit(1), missing * 2 - 1)
+    full = F.when(
+        a.contains("::"),
+        F.concat_ws(":", F.nullif(left, F.lit("")), zeros, F.nullif(right, F.lit(""))),
+    ).otherwise(a)
+    groups = F.split(full, ":")
+    v6 = F.concat(F.lit("6"), *[F.lpad(F.get(groups, i), 4, "0") for i in range(8)])
+    return F.when(a.contains(":"), v6).otherwise(v4)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clockwatch.functions.ip import ip_key
+from clockwatch.functions.ip import stored_address_key
 
 # Dimension rows that may be broadcast to every task (a few tens of MB).
 BROADCAST_ROWS = 2_000_000
@@ -90,7 +90,7 @@ def address_dimension(servers: DataFrame, addresses: DataFrame) -> DataFrame:
         "owner_id",
         "dns_name",
         "address",
-        ip_key(F.col("address")).alias("address_key"),
+        stored_address_key(F.col("address")).alias("address_key"),
     )
 
 

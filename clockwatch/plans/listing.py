@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockwatch.functions.ids import uuid_text
-from clockwatch.functions.ip import ip_key, stored_family
+from clockwatch.functions.ip import stored_address_key, stored_family
 from clockwatch.model import METADATA_COLUMNS, Tables
 from clockwatch.operators.predicates import name_is, owned_by
 
@@ -23,7 +23,7 @@ def addresses_by_server(addresses: DataFrame) -> DataFrame:
     return addresses.groupBy("server_id").agg(
         F.transform(
             F.array_sort(
-                F.collect_set(F.struct(ip_key(F.col("address")).alias("k"), F.col("address").alias("a")))
+                F.collect_set(F.struct(stored_address_key(F.col("address")).alias("k"), F.col("address").alias("a")))
             ),
             lambda x: x["a"],
         ).alias("server_addresses")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clockwatch.functions.ids import uuid_canonical
-from clockwatch.functions.ip import ip_key, ip_parts
+from clockwatch.functions.ip import ip_key, ip_parts, stored_address_key
 from clockwatch.model import ADDRESSES, METADATA_COLUMNS, SERVERS, Tables
 from clockwatch.operators.joins import join_dimension
 from clockwatch.operators.keys import assign_ids, high_water_mark
@@ -126,7 +126,7 @@ def address_claim_conflicts(records: DataFrame, addresses: DataFrame) -> DataFra
         .groupBy("k", "address")
         .agg(F.countDistinct("dns_name").alias("n_names"))
     )
-    stored = addresses.select(ip_key(F.col("address")).alias("k"), "server_id")
+    stored = addresses.select(stored_address_key(F.col("address")).alias("k"), "server_id")
     return (
         claims.join(stored, "k", "left")
         .where(F.col("server_id").isNotNull() | (F.col("n_names") >= 2))
@@ -179,7 +179,7 @@ def register_servers(
     ok = parsed.where(F.col("status") == "ok")
     resolved = resolve_addresses(ok, records)
     stored_names = t.servers.select("dns_name").distinct()
-    stored_keys = t.addresses.select(ip_key(F.col("address")).alias("k")).distinct()
+    stored_keys = t.addresses.select(stored_address_key(F.col("address")).alias("k")).distinct()
 
     requests_with_addresses = ok.join(resolved, "dns_name", "left")
     claims = requests_with_addresses.select(

@@ -1,9 +1,10 @@
 -- The servers of the owner of server 1 having an address, addresses in address order.
-WITH addr AS ({address_order})
+WITH addr AS ({address_order}),
+distinct_addresses AS (SELECT DISTINCT server_id, address, address_key FROM addr)
 SELECT s.dns_name, s.display_name, s.display_description, s.display_location, s.notes,
-       list(DISTINCT a.address ORDER BY a.address_key) AS server_addresses
+       list(a.address ORDER BY a.address_key) AS server_addresses
 FROM monitored_servers s
-JOIN addr a ON a.server_id = s.server_id
+JOIN distinct_addresses a ON a.server_id = s.server_id
 WHERE s.owner_id = (SELECT owner_id FROM monitored_servers WHERE server_id = 1)
 GROUP BY s.server_id, s.dns_name, s.display_name, s.display_description, s.display_location, s.notes
 ORDER BY s.dns_name
