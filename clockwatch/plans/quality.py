@@ -11,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clockwatch.functions.ip import ip_key, ip_parts
+from clockwatch.functions.ip import ip_parts, stored_address_key
 from clockwatch.model import ADDRESSES, METADATA_COLUMNS, PROBES, SERVERS, SITES, Tables
 from clockwatch.operators.joins import join_dimension
 
-_REPORT = "table_name string, rule string, key string, n_rows bigint"
-
-
 def _repeated(
     df: DataFrame, table: str, rule: str, value: Column, same: Column | None = None
 ) -> DataFrame:
@@ -90,7 +87,7 @@ def check_constraints(t: Tables) -> DataFrame:
             ADDRESSES,
             "unique:address",
             F.col("address"),
-            F.coalesce(ip_key(F.col("address")), F.col("address")),
+            F.coalesce(stored_address_key(F.col("address")), F.col("address")),
         ),
         _repeated(t.sites, SITES, "unique:site_location_id", F.col("site_location_id")),
         _missing_parent(t.addresses, ADDRESSES, "server_id", t.servers, "server_id"),

@@ -1,11 +1,11 @@
 """Registering servers in batches.
 
-The service registers one server per request: it decodes the body (the
-first key is the DNS name, its object the metadata), resolves the name,
-and inserts the server with its addresses in one transaction; a request
-whose name or any address is already taken is rejected whole and claims
-nothing.  Here a whole batch of requests is decided at once with the same
-outcome as handling them one by one in ``request_seq`` order.
+An add-server request registers one server: its body is decoded (the
+first key is the DNS name, its object the metadata), the name is
+resolved, and the server is inserted with its addresses all or nothing; a
+request whose name or any address is already taken is rejected whole and
+claims nothing.  Here a whole batch of requests is decided at once with
+the same outcome as handling them one by one in ``request_seq`` order.
 
 Deciding a batch is a lexicographically-first independent set over
 "claims" (the name and each address).  It runs in rounds: every undecided
