@@ -2,8 +2,11 @@
 
 Probe rows are many; sites are few, servers and addresses grow with the
 registry.  A dimension side is broadcast only after its row count has been
-checked against a bound (a ``limit(bound + 1).count()`` job that stops early),
-otherwise the join falls back to a shuffle join.
+checked against a bound, otherwise the join falls back to a shuffle join.
+The count is distributed (one partial count per task); where a cheaper
+table bounds the dimension's rows (the unfiltered address table bounds any
+filtered address dimension, and a bare Parquet count reads only footers)
+that table is counted instead.
 
 The fact side is skewed: one address can receive a large share of all
 probes.  In the shuffle path the keys holding more than ``hot_rows`` fact
@@ -27,8 +30,12 @@ HOT_KEY_ROWS = 5_000_000
 
 
 def has_at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; reads no more than n + 1."""
-    return df.limit(n + 1).count() <= n
+    """True when ``df`` has at most ``n`` rows.
+
+    A plain count: partial counts per task, one row each to the final sum.
+    (A ``limit`` would funnel up to n rows from every task into one.)
+    """
+    return df.count() <= n
 
 
 def join_dimension(
@@ -38,13 +45,16 @@ def join_dimension(
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
     hot_rows: int = HOT_KEY_ROWS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``facts`` to ``dim`` on ``key`` columns (unique in ``dim``).
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, always
-    keeping the fact side's rows as the driving side.
+    keeping the fact side's rows as the driving side.  ``bound`` is an
+    optional cheaper DataFrame with at least as many rows as ``dim``.
     """
-    if has_at_most(dim, broadcast_rows):
+    small = bound is not None and has_at_most(bound, broadcast_rows)
+    if small or has_at_most(dim, broadcast_rows):
         return facts.join(F.broadcast(dim), key, how)
     return _split_hot_keys(facts, dim, key, how, broadcast_rows, hot_rows)
 
@@ -69,7 +79,8 @@ def _split_hot_keys(
         .select(*keys)
     )
     # At most (fact rows / hot_rows) keys can be hot; check before broadcasting.
-    if has_at_most(hot, 0) or not has_at_most(hot, broadcast_rows):
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > broadcast_rows:
         return facts.join(dim, key, how)
     hot_dim = dim.join(F.broadcast(hot), key, "left_semi")
     hot_facts = facts.join(F.broadcast(hot), key, "left_semi")
@@ -111,7 +122,9 @@ def probe_facts(
     dim = address_dimension(servers, addresses)
     if address_filter is not None:
         dim = dim.where(address_filter)
-    facts = join_dimension(probes.select(*probe_columns), dim, "server_address_id")
+    facts = join_dimension(
+        probes.select(*probe_columns), dim, "server_address_id", bound=addresses
+    )
     if sites is not None:
         facts = join_dimension(facts, sites, "probe_site_id")
     return facts

@@ -50,7 +50,7 @@ def _missing_parent(
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
     parents = parent.select(F.col(parent_column).alias("v")).where(F.col("v").isNotNull()).distinct()
-    return join_dimension(refs, parents, "v", "left_anti").select(
+    return join_dimension(refs, parents, "v", "left_anti", bound=parent).select(
         F.lit(table).alias("table_name"),
         F.lit(f"foreign_key:{column}").alias("rule"),
         F.col("v").cast("string").alias("key"),

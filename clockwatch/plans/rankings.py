@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockwatch.model import Tables
-from clockwatch.operators.joins import address_dimension, join_dimension, probe_facts
+from clockwatch.operators.joins import (
+    BROADCAST_ROWS,
+    address_dimension,
+    has_at_most,
+    join_dimension,
+    probe_facts,
+)
 from clockwatch.operators.predicates import sent_within
 from clockwatch.operators.ranking import top_n_per_group
 from clockwatch.plans.views import RECENT_PROBES
@@ -32,15 +38,25 @@ _MEASUREMENT = [
 ]
 
 
+def _sited(t: Tables, columns: list[str]) -> DataFrame:
+    """Probes whose site exists (sites are few and size-checked)."""
+    return join_dimension(
+        t.probes.select(*columns), t.sites.select("probe_site_id"), "probe_site_id", "left_semi"
+    )
+
+
 def latest_probe_per_address(t: Tables) -> DataFrame:
-    """Each address's newest joined probe (ties: larger attempt id)."""
-    facts = probe_facts(t.probes, t.servers, t.addresses, t.sites, _MEASUREMENT)
-    latest = facts.groupBy("server_address_id").agg(
+    """Each address's newest joined probe (ties: larger attempt id).
+
+    The maximum is taken over raw probes first (map-side partial results),
+    so only one row per address meets the registry join.
+    """
+    latest = _sited(t, _MEASUREMENT).groupBy("server_address_id").agg(
         F.max(
             F.struct(
                 "time_request_sent",
                 "probe_attempt_id",
-                "site_location_id",
+                "probe_site_id",
                 "time_response_received",
                 "round_trip_us",
                 "utc_offset_us",
@@ -48,12 +64,14 @@ def latest_probe_per_address(t: Tables) -> DataFrame:
         ).alias("p")
     )
     dim = address_dimension(t.servers, t.addresses)
-    return join_dimension(latest, dim, "server_address_id").select(
+    joined = join_dimension(latest, dim, "server_address_id", bound=t.addresses)
+    joined = joined.withColumn("probe_site_id", F.col("p.probe_site_id"))
+    return join_dimension(joined, t.sites, "probe_site_id").select(
         "owner_id",
         "dns_name",
         "address",
         F.col("p.probe_attempt_id").alias("probe_attempt_id"),
-        F.col("p.site_location_id").alias("probe_site"),
+        F.col("site_location_id").alias("probe_site"),
         F.col("p.time_request_sent").alias("time_request_sent"),
         F.col("p.time_response_received").alias("time_response_received"),
         F.col("p.round_trip_us").alias("round_trip_us"),
@@ -61,12 +79,27 @@ def latest_probe_per_address(t: Tables) -> DataFrame:
     )
 
 
+def _owner_candidates(t: Tables, probes: DataFrame, n: int, order: list) -> DataFrame:
+    """Joined probes that can be among an owner's first ``n`` in ``order``.
+
+    With a registry small enough to broadcast every probe is joined in
+    place.  Otherwise each address keeps only its own first ``n`` (partial
+    group limit before the shuffle), and only those rows are shuffled into
+    the registry join: an owner's first n are among its addresses' first n.
+    """
+    if has_at_most(t.addresses, BROADCAST_ROWS):
+        return probe_facts(probes, t.servers, t.addresses, t.sites, _MEASUREMENT)
+    sited = join_dimension(probes.select(*_MEASUREMENT), t.sites.select("probe_site_id"),
+                           "probe_site_id", "left_semi")
+    reduced = top_n_per_group(sited, ["server_address_id"], n, order, rank_col="_address_rank")
+    return probe_facts(reduced.drop("_address_rank"), t.servers, t.addresses, t.sites, _MEASUREMENT)
+
+
 def most_recent_probes_per_owner(t: Tables, n: int = RECENT_PROBES) -> DataFrame:
     """Each owner's ``n`` newest joined probes, ranked from 1."""
-    facts = probe_facts(t.probes, t.servers, t.addresses, t.sites, _MEASUREMENT)
-    top = top_n_per_group(
-        facts, ["owner_id"], n, [F.desc("time_request_sent"), F.desc("probe_attempt_id")]
-    )
+    order = [F.desc("time_request_sent"), F.desc("probe_attempt_id")]
+    facts = _owner_candidates(t, t.probes, n, order)
+    top = top_n_per_group(facts, ["owner_id"], n, order)
     return top.select(
         "owner_id",
         F.col("rank").cast("int").alias("rank"),
@@ -82,16 +115,9 @@ def most_recent_probes_per_owner(t: Tables, n: int = RECENT_PROBES) -> DataFrame
 
 def largest_offsets_per_owner(t: Tables, n: int = RECENT_PROBES) -> DataFrame:
     """Each owner's ``n`` probes with the largest offset magnitude, ranked from 1."""
-    facts = probe_facts(
-        t.probes.where(F.col("utc_offset_us").isNotNull()),
-        t.servers,
-        t.addresses,
-        t.sites,
-        _MEASUREMENT,
-    )
-    top = top_n_per_group(
-        facts, ["owner_id"], n, [F.abs("utc_offset_us").desc(), F.desc("probe_attempt_id")]
-    )
+    order = [F.abs("utc_offset_us").desc(), F.desc("probe_attempt_id")]
+    facts = _owner_candidates(t, t.probes.where(F.col("utc_offset_us").isNotNull()), n, order)
+    top = top_n_per_group(facts, ["owner_id"], n, order)
     return top.select(
         "owner_id",
         F.col("rank").cast("int").alias("rank"),
@@ -112,12 +138,7 @@ def unprobed_addresses(
     ``last_request_sent`` is the address's latest probe from an existing
     site, null when it was never probed.
     """
-    probes = join_dimension(
-        t.probes.select("probe_site_id", "server_address_id", "time_request_sent", "probe_date"),
-        t.sites.select("probe_site_id"),
-        "probe_site_id",
-        "left_semi",
-    )
+    probes = _sited(t, ["probe_site_id", "server_address_id", "time_request_sent", "probe_date"])
     recent = probes.where(sent_within(seconds, now)).select("server_address_id")
     last = probes.groupBy("server_address_id").agg(
         F.max("time_request_sent").alias("last_request_sent")

@@ -145,7 +145,7 @@ def _decide_rounds(claims: DataFrame) -> DataFrame:
     while not undecided.isEmpty():
         first_on_claim = undecided.groupBy("claim").agg(F.min("request_seq").alias("first_seq"))
         winners = (
-            join_dimension(undecided, first_on_claim, "claim")
+            join_dimension(undecided, first_on_claim, "claim", bound=undecided)
             .groupBy("request_seq")
             .agg(F.bool_and(F.col("request_seq") == F.col("first_seq")).alias("first"))
             .where("first")

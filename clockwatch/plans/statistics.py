@@ -34,7 +34,7 @@ def _with_address(t: Tables, per_address: DataFrame) -> DataFrame:
     dim = address_dimension(t.servers, t.addresses).select(
         "server_address_id", "owner_id", "dns_name", "address"
     )
-    return join_dimension(per_address, dim, "server_address_id")
+    return join_dimension(per_address, dim, "server_address_id", bound=t.addresses)
 
 
 def offset_quantiles_by_address(t: Tables) -> DataFrame:

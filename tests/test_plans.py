@@ -36,3 +36,16 @@ def test_hot_key_split_equals_plain_join(spark):
         split = join_dimension(t.probes, dim, "server_address_id", how, broadcast_rows=0, hot_rows=1000)
         plain = t.probes.join(dim, "server_address_id", how)
         assert multiset(rows_of(split)) == multiset(rows_of(plain))
+
+
+def test_large_registry_path_gives_the_same_rankings(spark, monkeypatch):
+    t = read_tables(spark, data_dir("odd"))
+    small = [multiset(rows_of(f(t))) for f in (rankings.most_recent_probes_per_owner,
+                                               rankings.largest_offsets_per_owner,
+                                               rankings.latest_probe_per_address)]
+    monkeypatch.setattr(rankings, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr("clockwatch.operators.joins.BROADCAST_ROWS", 0)
+    large = [multiset(rows_of(f(t))) for f in (rankings.most_recent_probes_per_owner,
+                                               rankings.largest_offsets_per_owner,
+                                               rankings.latest_probe_per_address)]
+    assert small == large
