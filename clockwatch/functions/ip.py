@@ -199,3 +199,25 @@ def stored_address_key(address: Column) -> Column:
     groups = F.split(full, ":")
     v6 = F.concat(F.lit("6"), *[F.lpad(F.get(groups, i), 4, "0") for i in range(8)])
     return F.when(a.contains(":"), v6).otherwise(v4)
+
+
+def address_key_of(text: str | None) -> str | None:
+    """``ip_key`` of one address given as an argument, computed locally.
+
+    Used for query parameters, so the key is a literal in the plan instead of
+    an expression evaluated for every row.  Null when invalid.
+    """
+    import ipaddress
+
+    if text is None:
+        return None
+    s = text.strip().lower()
+    if not s or "%" in s or "/" in s:
+        return None
+    try:
+        a = ipaddress.ip_address(s)
+    except ValueError:
+        return None
+    if a.version == 4:
+        return "4" + format(int(a), "08x")
+    return "6" + format(int(a), "032x")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clockwatch.functions.ip import ip_key
+from clockwatch.functions.ip import address_key_of
 from clockwatch.functions.timefmt import cutoff
 
 
@@ -29,8 +29,14 @@ def sent_within(seconds: int, now: datetime | str | None) -> Column:
 
 
 def address_is(address: str) -> Column:
-    """Stored address equal by value to ``address`` (any valid spelling)."""
-    return F.col("address_key") == ip_key(F.lit(address))
+    """Stored address equal by value to ``address`` (any valid spelling).
+
+    An invalid address matches nothing.
+    """
+    key = address_key_of(address)
+    if key is None:
+        return F.lit(False)
+    return F.col("address_key") == F.lit(key)
 
 
 def name_is(dns_name: str) -> Column:

@@ -61,32 +61,73 @@ VIEW_NAMES = (
     "most_recent_probes",
 )
 
-# SQL body of the probe_history table function: rows of one owner's
-# address (matched by its canonical key) in a trailing window.
+# SQL functions giving the address-order key of an address text (plain
+# dotted or colon spelling, any case, blanks around), the same key as
+# ``clockwatch.functions.ip.stored_address_key``.
+_ADDRESS_KEY_FUNCTIONS = [
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION clockwatch_v4_key(a STRING) RETURNS STRING RETURN
+concat('4',
+       lpad(lower(conv(split_part(a, '.', 1), 10, 16)), 2, '0'),
+       lpad(lower(conv(split_part(a, '.', 2), 10, 16)), 2, '0'),
+       lpad(lower(conv(split_part(a, '.', 3), 10, 16)), 2, '0'),
+       lpad(lower(conv(split_part(a, '.', 4), 10, 16)), 2, '0'))
+""",
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION clockwatch_group_count(part STRING) RETURNS INT RETURN
+CASE WHEN part = '' THEN 0 ELSE length(part) - length(replace(part, ':', '')) + 1 END
+""",
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION clockwatch_v6_full(a STRING) RETURNS STRING RETURN
+CASE WHEN a LIKE '%::%' THEN concat_ws(':',
+    nullif(substring_index(a, '::', 1), ''),
+    substring('0:0:0:0:0:0:0:0', 1,
+              (8 - clockwatch_group_count(substring_index(a, '::', 1))
+                 - clockwatch_group_count(substring_index(a, '::', -1))) * 2 - 1),
+    nullif(substring_index(a, '::', -1), ''))
+ELSE a END
+""",
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION clockwatch_v6_key(f STRING) RETURNS STRING RETURN
+concat('6', lpad(split_part(f, ':', 1), 4, '0'), lpad(split_part(f, ':', 2), 4, '0'),
+            lpad(split_part(f, ':', 3), 4, '0'), lpad(split_part(f, ':', 4), 4, '0'),
+            lpad(split_part(f, ':', 5), 4, '0'), lpad(split_part(f, ':', 6), 4, '0'),
+            lpad(split_part(f, ':', 7), 4, '0'), lpad(split_part(f, ':', 8), 4, '0'))
+""",
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION clockwatch_address_key(address STRING) RETURNS STRING RETURN
+CASE WHEN lower(trim(address)) LIKE '%:%'
+     THEN clockwatch_v6_key(clockwatch_v6_full(lower(trim(address))))
+     ELSE clockwatch_v4_key(lower(trim(address))) END
+""",
+]
+
+# The probe_history table function: stored rows of one owner's address in
+# a trailing window, sites not joined, nothing masked.
 _PROBE_HISTORY_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION probe_history(
-    owner STRING, address_key STRING, now TIMESTAMP, seconds BIGINT)
+    owner STRING, address STRING, now TIMESTAMP, seconds BIGINT)
 RETURNS TABLE (dns_name STRING, address STRING, time_request_sent TIMESTAMP,
                probe_site_id INT, time_response_received TIMESTAMP,
                round_trip_us BIGINT, utc_offset_us BIGINT)
 RETURN
-SELECT dns_name, address, time_request_sent, probe_site_id, time_response_received,
-       round_trip_us, utc_offset_us
-FROM clockwatch_probe_history_rows
-WHERE owner_id = lower(owner)
-  AND clockwatch_probe_history_rows.address_key = probe_history.address_key
-  AND probe_date >= to_date(now - make_dt_interval(0, 0, 0, seconds))
-  AND time_request_sent >= now - make_dt_interval(0, 0, 0, seconds)
-ORDER BY dns_name, clockwatch_probe_history_rows.address_key, time_request_sent, probe_site_id
+SELECT r.dns_name, r.address, r.time_request_sent, r.probe_site_id, r.time_response_received,
+       r.round_trip_us, r.utc_offset_us
+FROM clockwatch_probe_history_rows r
+WHERE r.owner_id = lower(probe_history.owner)
+  AND r.address_key = clockwatch_address_key(probe_history.address)
+  AND r.probe_date >= to_date(probe_history.now - make_dt_interval(0, 0, 0, probe_history.seconds))
+  AND r.time_request_sent >= probe_history.now - make_dt_interval(0, 0, 0, probe_history.seconds)
+ORDER BY r.dns_name, r.address_key, r.time_request_sent, r.probe_site_id
 """
 
 
 def register_views(t: Tables) -> list[str]:
     """Register the four tables and the five views in the session catalog.
 
-    ``probe_history`` is a table function of owner, address key, now and
-    seconds (see :func:`probe_history_sql`); the other views take no
-    parameters.  Returns the registered names.
+    ``probe_history`` is a table function of owner, address (any plain
+    spelling), now and seconds (see :func:`probe_history_sql`); the other
+    views take no parameters.  Returns the registered names.
     """
     from clockwatch.operators.joins import address_dimension
 
@@ -99,6 +140,8 @@ def register_views(t: Tables) -> list[str]:
     views.most_recent_probes(t).createOrReplaceTempView("most_recent_probes")
     rows = t.probes.join(address_dimension(t.servers, t.addresses), "server_address_id")
     rows.createOrReplaceTempView("clockwatch_probe_history_rows")
+    for statement in _ADDRESS_KEY_FUNCTIONS:
+        spark.sql(statement)
     spark.sql(_PROBE_HISTORY_FUNCTION)
     return list(STORED_TABLES) + list(VIEW_NAMES)
 
@@ -107,12 +150,9 @@ def probe_history_sql(
     spark: SparkSession, owner: str, address: str, now: datetime, seconds: int
 ) -> DataFrame:
     """``SELECT *`` from the registered ``probe_history`` function with named arguments."""
-    from clockwatch.functions.ip import ip_key
-
-    key = spark.range(1).select(ip_key(F.lit(address))).first()[0]
     return spark.sql(
-        "SELECT * FROM probe_history(owner => :owner, address_key => :key, now => :now, seconds => :seconds)",
-        args={"owner": uuid_text(owner), "key": key, "now": now, "seconds": int(seconds)},
+        "SELECT * FROM probe_history(owner => :owner, address => :address, now => :now, seconds => :seconds)",
+        args={"owner": uuid_text(owner), "address": address, "now": now, "seconds": int(seconds)},
     )
 
 

@@ -60,3 +60,19 @@ def test_parse_instant_and_seconds(spark):
     assert us == [7000, -4200, 1_000_000, None, 61_500_000]
     fields = spark.createDataFrame([(-61_500_000,), (61_500_000,), (None,)], "us bigint")
     assert [r[0] for r in fields.select(seconds_field(F.col("us"))).collect()] == [-1.5, 1.5, None]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.ip_addresses(v=4), st.ip_addresses(v=6)), min_size=1, max_size=40))
+def test_local_key_equals_column_key(spark, addresses):
+    from clockwatch.functions.ip import address_key_of, stored_address_key
+
+    texts = [str(a) for a in addresses] + [a.exploded.upper() for a in addresses]
+    df = spark.createDataFrame([(s,) for s in texts], "t string")
+    for r in df.select("t", ip_parts(F.col("t"))["key"].alias("k")).collect():
+        assert address_key_of(r.t) == r.k
+    canon = df.select(ip_parts(F.col("t"))["canonical"].alias("c"))
+    for r in canon.select("c", ip_parts(F.col("c"))["key"].alias("k"), stored_address_key(F.col("c")).alias("s")).collect():
+        assert r.k == r.s
+    for bad in ["300.1.1.1", "1::2::3", "10.0.0.0/8", "", "fe80::1%eth0"]:
+        assert address_key_of(bad) is None

@@ -60,6 +60,12 @@ def test_register_views_match_queries(spark):
 
     via_sql = storage.probe_history_sql(spark, owner.upper(), "10.91.209.233", utc_instant(now), 8640000)
     assert rows_of(via_sql) == rows_of(direct)
+    spelled = storage.probe_history_sql(spark, owner, " 010.91.209.233 ".replace("010", "10"), utc_instant(now), 8640000)
+    assert rows_of(spelled) == rows_of(direct)
+    from clockwatch.functions.ip import address_key_of
+
+    keys = t.addresses.selectExpr("address", "clockwatch_address_key(upper(address)) AS k").collect()
+    assert all(address_key_of(r.address) == r.k for r in keys)
     assert spark.sql("SELECT count(*) FROM sorted_utc_offsets").first()[0] == views.sorted_utc_offsets(t).count()
 
 
