@@ -65,6 +65,12 @@ def test_load_addresses(spark):
     assert addresses.select("server_address_id").distinct().count() == addresses.count()
 
 
+def test_load_sites_matches_sql(spark):
+    got = rows_of(jobs.load_sites_into(spark, data_dir("sf0.01"), ["qzx01", "vei02", "qzx01", "qzy02"]))
+    want = duck_rows(duck(data_dir("sf0.01")), query_sql("load_sites"))
+    assert multiset(got) == multiset(want)
+
+
 def test_load_sites(spark):
     t = read_tables(spark, data_dir("sf0.001"))
     first = t.sites.where("probe_site_id = 1").first().site_location_id
@@ -167,6 +173,9 @@ SQL_JOBS = {
     "delete_sites": jobs.run_delete_sites,
     "purge_orphan_probes": jobs.run_purge_orphan_probes,
     "check_constraints": jobs.run_check_constraints,
+    "compact_probe_store": jobs.run_compact_probe_store,
+    "load_probe_store": jobs.run_load_probe_store,
+    "register_views": jobs.run_register_views,
 }
 
 
