@@ -158,9 +158,27 @@ def ip_family(text: Column) -> Column:
     return ip_parts(text)["family"]
 
 
+# Plain IPv6 text (hex groups, at most one ``::``, no dotted quad).
+_H = "[0-9a-f]{1,4}"
+IPV6_PLAIN_PATTERN = (
+    f"^(({_H}:){{7}}{_H}|({_H}:){{1,7}}:|({_H}:){{1,6}}:{_H}|({_H}:){{1,5}}(:{_H}){{1,2}}"
+    f"|({_H}:){{1,4}}(:{_H}){{1,3}}|({_H}:){{1,3}}(:{_H}){{1,4}}|({_H}:){{1,2}}(:{_H}){{1,5}}"
+    f"|{_H}:(:{_H}){{1,6}}|:((:{_H}){{1,7}}|:))$"
+)
+
+
 def ip_key(text: Column) -> Column:
-    """Sort and equality key in address order; null when invalid."""
-    return ip_parts(text)["key"]
+    """Sort and equality key in address order; null when invalid.
+
+    Dotted IPv4 and plain IPv6 text are recognised by one pattern each and
+    keyed with generated-code string functions; only other text (such as a
+    dotted quad inside IPv6) takes the general parser.
+    """
+    s = _clean(text)
+    return (
+        F.when(s.rlike(IPV4_PATTERN) | s.rlike(IPV6_PLAIN_PATTERN), stored_address_key(s))
+        .when(s.contains("."), ip_parts(s)["key"])
+    )
 
 
 def stored_family(address: Column) -> Column:

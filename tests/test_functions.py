@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from clockwatch.functions.ip import ip_parts
+from clockwatch.functions.ip import ip_key, ip_parts
 from clockwatch.functions.timefmt import iso8601, parse_instant, parse_seconds_us, seconds_field
 from tests import models
 
@@ -30,8 +30,15 @@ def test_address_order_and_rejects(spark):
     df = spark.createDataFrame([(s,) for s in ["10.0.0.10", "::1", "10.0.0.9"]], "t string")
     ordered = [r.t for r in df.orderBy(ip_parts(F.col("t"))["key"]).collect()]
     assert ordered == ["10.0.0.9", "10.0.0.10", "::1"]
-    bad = spark.createDataFrame([(s,) for s in ["300.1.1.1", "1::2::3", "10.0.0.0/8", ""]], "t string")
+    bad = spark.createDataFrame(
+        [(s,) for s in ["300.1.1.1", "1::2::3", "10.0.0.0/8", "", ":::", "1:2:3:4:5:6:7:8:9", "01.2.3.4",
+                        "::ffff:300.1.2.3", "12345::", "g::1"]],
+        "t string",
+    )
     assert bad.where(ip_parts(F.col("t")).isNotNull()).count() == 0
+    assert bad.where(ip_key(F.col("t")).isNotNull()).count() == 0
+    mapped = spark.createDataFrame([("::ffff:1.2.3.4",), (" ::FFFF:1.2.3.4 ",)], "t string")
+    assert {r[0] for r in mapped.select(ip_key(F.col("t"))).collect()} == {"6" + "0" * 20 + "ffff01020304"}
 
 
 def test_iso8601_matches_isoformat(spark):
@@ -69,8 +76,8 @@ def test_local_key_equals_column_key(spark, addresses):
 
     texts = [str(a) for a in addresses] + [a.exploded.upper() for a in addresses]
     df = spark.createDataFrame([(s,) for s in texts], "t string")
-    for r in df.select("t", ip_parts(F.col("t"))["key"].alias("k")).collect():
-        assert address_key_of(r.t) == r.k
+    for r in df.select("t", ip_parts(F.col("t"))["key"].alias("k"), ip_key(F.col("t")).alias("f")).collect():
+        assert address_key_of(r.t) == r.k == r.f
     canon = df.select(ip_parts(F.col("t"))["canonical"].alias("c"))
     for r in canon.select("c", ip_parts(F.col("c"))["key"].alias("k"), stored_address_key(F.col("c")).alias("s")).collect():
         assert r.k == r.s
