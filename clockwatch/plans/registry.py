@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clockwatch.functions.ids import uuid_canonical
-from clockwatch.functions.ip import ip_key, ip_parts, stored_address_key
+from clockwatch.functions.ip import ip_parts, stored_address_key
 from clockwatch.model import ADDRESSES, METADATA_COLUMNS, SERVERS, Tables
 from clockwatch.operators.joins import join_dimension
 from clockwatch.operators.keys import assign_ids, high_water_mark
@@ -187,7 +187,10 @@ def register_servers(
         F.explode(
             F.concat(
                 F.array(F.concat(F.lit("n:"), F.col("dns_name"))),
-                F.transform(F.concat("ipv4", "ipv6"), lambda a: F.concat(F.lit("a:"), ip_key(a))),
+                # Resolved addresses are canonical already.
+                F.transform(
+                    F.concat("ipv4", "ipv6"), lambda a: F.concat(F.lit("a:"), stored_address_key(a))
+                ),
             )
         ).alias("claim"),
     )
