@@ -251,3 +251,38 @@ def test_reconcile_servers(spark):
         if e_bad or e_keys != a_keys:
             want.add((r.dns_name, "server_addresses", e_text, a_text))
     assert got == want
+
+
+def test_reseed_registry(spark):
+    from clockwatch.plans import reseed
+
+    t = read_tables(spark, data_dir("odd"))
+    expected = read_input(spark, data_dir("odd"), "expected_servers")
+    reports = read_input(spark, data_dir("odd"), "probe_reports")
+    owner = t.servers.where("server_id = 1").first().owner_id
+    tables, counts, rejected_addresses, rejected_reports = reseed.reseed_registry(t, expected, reports, owner)
+    counts = {r.table_name: r.n_rows for r in counts.collect()}
+    old = {c: t.by_name()[n].agg(F.max(c)).first()[0] for n, c in
+           [("monitored_servers", "server_id"), ("server_addresses", "server_address_id"),
+            ("probe_sites", "probe_site_id"), ("service_probes", "probe_attempt_id")]}
+    sites = tables.sites.collect()
+    assert counts["probe_sites"] == len(sites) == t.sites.count()
+    by_code = {r.site_location_id: r.probe_site_id for r in sites}
+    old_order = [r.site_location_id for r in t.sites.orderBy("probe_site_id").collect()]
+    assert [by_code[c] for c in old_order] == list(range(old["probe_site_id"] + 1, old["probe_site_id"] + 1 + len(old_order)))
+    servers = tables.servers.collect()
+    assert counts["monitored_servers"] == len(servers)
+    assert all(r.owner_id == owner and r.server_id > old["server_id"] for r in servers)
+    variants = {}
+    for r in expected.collect():
+        variants.setdefault(r.dns_name, set()).add(tuple(r[c] for c in models.METADATA))
+    assert {r.dns_name for r in servers} == {n for n, v in variants.items() if len(v) == 1}
+    addresses = tables.addresses.collect()
+    assert counts["server_addresses"] == len(addresses)
+    assert all(r.server_address_id > old["server_address_id"] for r in addresses)
+    assert len({r.address for r in addresses}) == len(addresses)
+    probes = tables.probes
+    both_missing = t.probes.join(t.addresses, "server_address_id", "left_anti").join(t.sites, "probe_site_id", "left_anti").count()
+    new = probes.where(F.col("probe_attempt_id") > old["probe_attempt_id"]).count()
+    assert counts["service_probes"] == probes.count() == both_missing + new
+    assert new + rejected_reports.count() == reports.count()
