@@ -59,21 +59,31 @@ def parse_registrations(requests: DataFrame) -> DataFrame:
     ignored.
     """
     first, value = _first_entry(F.col("body"))
-    is_object = F.trim(value).startswith("{")
-    meta = F.from_json(value, _METADATA_SCHEMA)
-    owner = uuid_canonical(F.col("owner_id"))
+    # Decode each body once; the checks below refer to the decoded columns.
+    decoded = requests.select(
+        "request_seq",
+        F.col("owner_id").alias("owner_text"),
+        F.json_object_keys("body").isNotNull().alias("is_object"),
+        first.alias("dns_name"),
+        value.alias("value"),
+    ).select("*", F.from_json("value", _METADATA_SCHEMA).alias("meta"))
+    owner = uuid_canonical(F.col("owner_text"))
+    c = F.col
     reason = (
-        F.when(F.json_object_keys("body").isNull(), F.lit("body is not a JSON object"))
-        .when(first.isNull(), F.lit("body has no keys"))
-        .when(~is_object | value.isNull() | meta.isNull(), F.lit("first value is not an object"))
-        .when(F.col("owner_id").isNull(), F.lit("owner is missing"))
+        F.when(~c("is_object"), F.lit("body is not a JSON object"))
+        .when(c("dns_name").isNull(), F.lit("body has no keys"))
+        .when(
+            c("value").isNull() | ~F.trim(c("value")).startswith("{") | c("meta").isNull(),
+            F.lit("first value is not an object"),
+        )
+        .when(c("owner_text").isNull(), F.lit("owner is missing"))
         .when(owner.isNull(), F.lit("owner is not a UUID"))
     )
-    parsed = requests.select(
+    parsed = decoded.select(
         "request_seq",
         owner.alias("owner_id"),
-        first.alias("dns_name"),
-        meta.alias("meta"),
+        "dns_name",
+        "meta",
         reason.alias("reason"),
     )
     return parsed.select(
