@@ -79,8 +79,11 @@ def _split_hot_keys(
         .select(*keys)
     )
     # At most (fact rows / hot_rows) keys can be hot; check before broadcasting.
+    # Cached so the one pass over the facts' keys serves the count and the joins.
+    hot = hot.cache()
     n_hot = hot.count()
     if n_hot == 0 or n_hot > broadcast_rows:
+        hot.unpersist()
         return facts.join(dim, key, how)
     hot_dim = dim.join(F.broadcast(hot), key, "left_semi")
     hot_facts = facts.join(F.broadcast(hot), key, "left_semi")

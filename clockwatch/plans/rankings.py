@@ -136,16 +136,17 @@ def unprobed_addresses(
     """Stored addresses with no probe (from an existing site) in the window.
 
     ``last_request_sent`` is the address's latest probe from an existing
-    site, null when it was never probed.
+    site, null when it was never probed.  One aggregation over the probes
+    gives both the latest send time and the count inside the window.
     """
     probes = _sited(t, ["probe_site_id", "server_address_id", "time_request_sent", "probe_date"])
-    recent = probes.where(sent_within(seconds, now)).select("server_address_id")
-    last = probes.groupBy("server_address_id").agg(
-        F.max("time_request_sent").alias("last_request_sent")
+    per_address = probes.groupBy("server_address_id").agg(
+        F.max("time_request_sent").alias("last_request_sent"),
+        F.count(F.when(sent_within(seconds, now), True)).alias("n_recent"),
     )
     dim = address_dimension(t.servers, t.addresses)
     return (
-        dim.join(recent.distinct(), "server_address_id", "left_anti")
-        .join(last, "server_address_id", "left")
+        dim.join(per_address, "server_address_id", "left")
+        .where(F.coalesce(F.col("n_recent"), F.lit(0)) == 0)
         .select("owner_id", "dns_name", "address", "last_request_sent")
     )

@@ -85,9 +85,14 @@ def distinct_addresses_by_site_day(t: Tables) -> DataFrame:
         t.probes.select(*keys, "server_address_id"), t.sites.select("probe_site_id"),
         "probe_site_id", "left_semi",
     )
-    per_day = probes.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_probes"),
-        F.approx_count_distinct("server_address_id", DISTINCT_RSD).alias("estimate"),
+    # One row per (site, day); cached because it is sized, filtered and joined.
+    per_day = (
+        probes.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("n_probes"),
+            F.approx_count_distinct("server_address_id", DISTINCT_RSD).alias("estimate"),
+        )
+        .cache()
     )
     small = per_day.where(F.col("estimate") < EXACT_DISTINCT_BELOW).select(*keys)
     exact = (
