@@ -238,6 +238,11 @@ def run_clock_drift_by_address(spark, tables_dir):
     return statistics.clock_drift_by_address(_tables(spark, tables_dir))
 
 
+def run_owner_daily_health(spark, tables_dir):
+    """Per owner and UTC day: probes, unanswered share and median round trip."""
+    return statistics.owner_daily_health(_tables(spark, tables_dir))
+
+
 def run_unanswered_summary_by_site_day(spark, tables_dir):
     return statistics.unanswered_summary_by_site_day(_tables(spark, tables_dir))
 

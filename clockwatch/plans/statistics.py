@@ -155,3 +155,37 @@ def clock_drift_by_address(t: Tables, epoch: datetime = DRIFT_EPOCH) -> DataFram
         (F.col("slope") * SECONDS_PER_DAY).alias("drift_us_per_day"),
         F.col("intercept").alias("offset_at_start_us"),
     )
+
+
+def owner_daily_health(t: Tables) -> DataFrame:
+    """Per owner and UTC day: probes, unanswered probes and share, median round trip.
+
+    Probes are joined to address, server and site (orphans dropped).  The
+    median is the approximate 0.5 quantile of the stored round trip over
+    answered probes (null when none).  Counts and the quantile sketch are
+    reduced per task before the shuffle, so a large owner costs one partial
+    row per task and day.
+    """
+    from clockwatch.operators.joins import probe_facts
+
+    facts = probe_facts(
+        t.probes,
+        t.servers,
+        t.addresses,
+        t.sites,
+        ["probe_site_id", "server_address_id", "probe_date", "time_response_received", "round_trip_us"],
+    )
+    answered = F.col("time_response_received").isNotNull()
+    daily = facts.groupBy("owner_id", "probe_date").agg(
+        F.count(F.lit(1)).alias("n_probes"),
+        F.count(F.when(~answered, True)).alias("n_unanswered"),
+        F.percentile_approx(F.when(answered, F.col("round_trip_us")), 0.5, QUANTILE_ACCURACY).alias("p50"),
+    )
+    return daily.select(
+        "owner_id",
+        "probe_date",
+        "n_probes",
+        "n_unanswered",
+        (F.col("n_unanswered") / F.col("n_probes")).alias("unanswered_share"),
+        F.col("p50").cast("double").alias("p50_round_trip_us"),
+    )

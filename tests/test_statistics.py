@@ -84,3 +84,26 @@ def test_clock_drift_by_address(spark):
         assert r.n == n
         assert math.isclose(r.drift_us_per_day, drift, rel_tol=1e-6, abs_tol=1e-6)
         assert math.isclose(r.offset_at_start_us, start, rel_tol=1e-6, abs_tol=1e-3)
+
+
+def test_owner_daily_health(spark):
+    t = read_tables(spark, data_dir("sf0.01"))
+    got = {(r.owner_id, r.probe_date): r for r in statistics.owner_daily_health(t).collect()}
+    exact = duck(data_dir("sf0.01")).execute(
+        """SELECT s.owner_id, p.probe_date, count(*), count(*) FILTER (WHERE p.time_response_received IS NULL),
+                  list(p.round_trip_us ORDER BY p.round_trip_us)
+                      FILTER (WHERE p.time_response_received IS NOT NULL AND p.round_trip_us IS NOT NULL)
+           FROM service_probes p JOIN server_addresses a USING (server_address_id)
+           JOIN monitored_servers s ON s.server_id = a.server_id
+           JOIN probe_sites USING (probe_site_id)
+           GROUP BY 1, 2"""
+    ).fetchall()
+    assert set(got) == {(o, d) for o, d, *_ in exact}
+    for owner, day, n, unanswered, values in exact:
+        r = got[(owner, day)]
+        assert (r.n_probes, r.n_unanswered) == (n, unanswered)
+        assert math.isclose(r.unanswered_share, unanswered / n)
+        if values:
+            assert _within_rank(r.p50_round_trip_us, values, 0.5)
+        else:
+            assert r.p50_round_trip_us is None
