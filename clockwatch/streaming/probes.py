@@ -189,34 +189,41 @@ def start_report_ingest(
     """Ingest report micro-batches into ``store_root``.
 
     Accepted probes go to ``service_probes`` and rejects to the quarantine,
-    both partitioned by ``ingest_batch`` (and probes by ``probe_date``).
-    A batch's attempt ids start above the stored maximum and every earlier
-    batch's ids, so ids are unique across batches and restarts.
+    both partitioned by ``ingest_batch`` (and probes by ``probe_date``), with
+    dynamic partition overwrite, so a replayed batch replaces its own
+    output.  After its rows are written a batch records its id high-water
+    mark under ``_ingest_commits``; the next batch starts above the largest
+    mark recorded by earlier batches (or the stored maximum), so ids are
+    unique across batches and restarts without rescanning ingested probes.
     """
-    probes_path = f"{store_root.rstrip('/')}/service_probes.parquet"
-    quarantine_path = f"{store_root.rstrip('/')}/{ingest.QUARANTINE}.parquet"
+    root = store_root.rstrip("/")
+    probes_path = f"{root}/service_probes.parquet"
+    quarantine_path = f"{root}/{ingest.QUARANTINE}.parquet"
+    commits_path = f"{root}/_ingest_commits"
     stored_max = t.probes.agg(F.max("probe_attempt_id")).first()[0] or 0
 
+    def overwrite_batch(df: DataFrame, path: str, parts: list[str], batch_id: int) -> None:
+        (
+            df.withColumn("ingest_batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*parts)
+            .parquet(path)
+        )
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         after = stored_max
         try:
-            earlier = spark.read.parquet(probes_path).where(F.col("ingest_batch") < batch_id)
-            after = max(after, earlier.agg(F.max("probe_attempt_id")).first()[0] or 0)
+            earlier = spark.read.parquet(commits_path).where(F.col("ingest_batch") < batch_id)
+            after = max(after, earlier.agg(F.max("high_water_mark")).first()[0] or 0)
         except Exception:
             pass
-        accepted, rejected, _ = ingest.ingest_probe_reports(t, batch, default_site, after=after)
-        for df, path, parts in (
-            (accepted, probes_path, ["ingest_batch", "probe_date"]),
-            (rejected, quarantine_path, ["ingest_batch"]),
-        ):
-            (
-                df.withColumn("ingest_batch", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*parts)
-                .parquet(path)
-            )
+        accepted, rejected, hwm = ingest.ingest_probe_reports(t, batch, default_site, after=after)
+        overwrite_batch(accepted, probes_path, ["ingest_batch", "probe_date"], batch_id)
+        overwrite_batch(rejected, quarantine_path, ["ingest_batch"], batch_id)
+        mark = spark.createDataFrame([(int(hwm),)], "high_water_mark bigint")
+        overwrite_batch(mark, commits_path, ["ingest_batch"], batch_id)
 
     writer = reports.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now)
