@@ -188,8 +188,6 @@ def register_servers(
     parsed = parse_registrations(requests).checkpoint(eager=True)
     ok = parsed.where(F.col("status") == "ok")
     resolved = resolve_addresses(ok, records)
-    stored_names = t.servers.select("dns_name").distinct()
-    stored_keys = t.addresses.select(stored_address_key(F.col("address")).alias("k")).distinct()
 
     requests_with_addresses = ok.join(resolved, "dns_name", "left")
     claims = requests_with_addresses.select(
@@ -204,12 +202,24 @@ def register_servers(
             )
         ).alias("claim"),
     )
-    name_taken = claims.join(
-        stored_names.select(F.concat(F.lit("n:"), "dns_name").alias("claim")), "claim", "left_semi"
-    ).select("request_seq", F.lit("name already registered").alias("why"))
-    address_taken = claims.join(
-        stored_keys.select(F.concat(F.lit("a:"), "k").alias("claim")), "claim", "left_semi"
-    ).select("request_seq", F.lit("address already registered").alias("why"))
+    # Claims already held in the registry; the registry is filtered map-side
+    # against the batch's (small) set of claims before anything is shuffled.
+    batch_claims = claims.select("claim").distinct()
+    stored_claims = join_dimension(
+        t.servers.select(F.concat(F.lit("n:"), "dns_name").alias("claim")).unionByName(
+            t.addresses.select(F.concat(F.lit("a:"), stored_address_key(F.col("address"))).alias("claim"))
+        ),
+        batch_claims,
+        "claim",
+        "left_semi",
+    ).distinct()
+    held = claims.join(stored_claims, "claim", "left_semi")
+    name_taken = held.where(F.col("claim").startswith("n:")).select(
+        "request_seq", F.lit("name already registered").alias("why")
+    )
+    address_taken = held.where(F.col("claim").startswith("a:")).select(
+        "request_seq", F.lit("address already registered").alias("why")
+    )
     blocked = (
         name_taken.unionByName(address_taken)
         .groupBy("request_seq")
