@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clockwatch.functions.ids import uuid_text
 from clockwatch.model import PROBES, PROBE_COLUMNS, STORED_TABLES, Tables

@@ -1,6 +1,5 @@
 """Column functions against Python's own formatting and parsing."""
 
-import ipaddress
 from datetime import datetime, timezone
 
 from hypothesis import given, settings, strategies as st
