@@ -189,7 +189,8 @@ def register_servers(
     ok = parsed.where(F.col("status") == "ok")
     resolved = resolve_addresses(ok, records)
 
-    requests_with_addresses = ok.join(resolved, "dns_name", "left")
+    # Batch-sized and used by every later step: resolved once.
+    requests_with_addresses = ok.join(resolved, "dns_name", "left").checkpoint(eager=True)
     claims = requests_with_addresses.select(
         "request_seq",
         F.explode(
