@@ -286,3 +286,13 @@ def test_reseed_registry(spark):
     new = probes.where(F.col("probe_attempt_id") > old["probe_attempt_id"]).count()
     assert counts["service_probes"] == probes.count() == both_missing + new
     assert new + rejected_reports.count() == reports.count()
+
+
+def test_checks_are_clean_after_purge_and_delete(spark):
+    t = read_tables(spark, data_dir("sf0.001"))
+    _, kept = quality.purge_orphan_probes(t)
+    purged = t.with_(probes=kept)
+    assert quality.check_constraints(purged).count() == 0
+    requests = read_input(spark, data_dir("sf0.001"), "delete_requests")
+    _, remaining = deletes.delete_servers(purged, requests)
+    assert quality.check_constraints(remaining).count() == 0

@@ -82,3 +82,12 @@ def test_local_key_equals_column_key(spark, addresses):
         assert r.k == r.s
     for bad in ["300.1.1.1", "1::2::3", "10.0.0.0/8", "", "fe80::1%eth0"]:
         assert address_key_of(bad) is None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.datetimes(min_value=datetime(1971, 1, 1), max_value=datetime(2100, 1, 1)), min_size=1, max_size=50))
+def test_iso8601_agrees_with_isoformat(spark, values):
+    aware = [v.replace(tzinfo=timezone.utc) for v in values]
+    df = spark.createDataFrame([(v,) for v in aware], "ts timestamp")
+    got = [r[0] for r in df.select(iso8601(F.col("ts"))).collect()]
+    assert got == [v.isoformat() for v in aware]
