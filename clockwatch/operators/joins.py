@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from clockwatch.functions.ip import stored_address_key
 
-# Dimension rows that may be broadcast to every task (a few tens of MB).
-BROADCAST_ROWS = 2_000_000
+# Dimension rows that may be broadcast to every executor.  An address
+# dimension row (ids, owner, name, address, key) is about 150 bytes, so the
+# bound keeps a broadcast near 150 MB.
+BROADCAST_ROWS = 1_000_000
 # A key with more fact rows than this is joined without a shuffle.
 HOT_KEY_ROWS = 5_000_000
 
