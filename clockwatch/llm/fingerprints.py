@@ -16,6 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from clockwatch.llm.texts import slices_by_size, utf8_values
 
@@ -76,7 +77,7 @@ def likenesses(left: list[str], right: list[str]) -> np.ndarray:
     return 1 - np.minimum(difference, 1)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """Column function: the fingerprint of a text column."""
     texts = utf8_values(text)
@@ -86,7 +87,7 @@ def fingerprint(text: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """Column function: how alike two fingerprints are, 0 to 1; null if either is null."""
     pairs = list(zip(left.to_pylist(), right.to_pylist()))

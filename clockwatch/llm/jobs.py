@@ -6,10 +6,22 @@ row per document or conversation.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clockwatch.llm import chat_format, language_id, line_quality, mixing
+from clockwatch.llm import (
+    chat_format,
+    fingerprints,
+    language_id,
+    line_quality,
+    mixing,
+    near_duplicates,
+    token_files,
+)
+from clockwatch.session import checkpoint_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +100,53 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.char_length("learned").cast("bigint").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars", "valid",
     )
+
+
+# -- fingerprints ---------------------------------------------------------------
+
+
+def fingerprint_edits(edits: DataFrame) -> DataFrame:
+    """Compare documents with an edited version of themselves and with the next document.
+
+    ``edits`` has ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the id
+    of the next document.
+    """
+    marked = edits.select(
+        "doc_id", "next_id", F.char_length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        fingerprints.fingerprint("text").alias("fingerprint"),
+        fingerprints.fingerprint("edited_text").alias("edited_fingerprint"),
+    ).checkpoint()
+    following = marked.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return marked.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+# -- token files ----------------------------------------------------------------
+
+WORD_TOKENIZER, WORD_TOKENIZER_END = "word_bpe_49k.json", 1
+
+
+def run_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to files and summarise what reading them gives.
+
+    The files go to a new folder under the session's checkpoint folder.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(documents(spark, tables_dir), path, tokenizer, WORD_TOKENIZER_END)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
+
+
+# -- near duplicates ------------------------------------------------------------
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint and near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(documents(spark, tables_dir))
