@@ -7,7 +7,6 @@ row per document or conversation.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +14,28 @@ from pyspark.sql import functions as F
 from clockwatch.llm import (
     chat_format,
     fingerprints,
+    hidden_markov,
     language_id,
     line_quality,
     mixing,
     near_duplicates,
+    piece_lattice,
+    token_counts,
     token_files,
 )
-from clockwatch.session import checkpoint_dir
+from clockwatch.llm.pieces import load_pieces
+from clockwatch.llm.scratch import new_folder
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def hash_fold(key: str, folds: int) -> F.Column:
     """A stable fold number from an id's decimal text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
@@ -135,8 +143,8 @@ def run_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 
     The files go to a new folder under the session's checkpoint folder.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    path = new_folder(spark, "token-files")
     token_files.write_token_files(documents(spark, tables_dir), path, tokenizer, WORD_TOKENIZER_END)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
@@ -150,3 +158,39 @@ def run_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables_dir))
+
+
+# -- pieces ---------------------------------------------------------------------
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def run_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens and characters every document has."""
+    pieces = load_pieces(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return token_counts.add_token_count(docs, pieces).select(
+        "doc_id", "n_tokens", F.coalesce(F.char_length("text"), F.lit(0)).cast("bigint").alias("n_chars")
+    )
+
+
+def run_piece_encoding(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives the text back."""
+    pieces = load_pieces(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = piece_lattice.encode(documents(spark, tables_dir).select("doc_id", "text"), pieces)
+    return piece_lattice.decode(encoded, pieces).select(
+        "doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+# -- language-model scores --------------------------------------------------------
+
+SCORE_FOLDS, SCORE_HELD_OUT = 5, 1
+
+
+def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under models of four fifths of them."""
+    held_out = hash_fold("doc_id", SCORE_FOLDS) == SCORE_HELD_OUT
+    scores = hidden_markov.score(documents(spark, tables_dir), ~held_out)
+    return scores.withColumn("held_out", held_out)
