@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clockwatch.llm import (
@@ -36,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def hash_fold(key: str, folds: int) -> F.Column:
+def hash_fold(key: str, folds: int) -> Column:
     """A stable fold number from an id's decimal text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
@@ -47,6 +47,13 @@ FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
 
+def fails_counts(quality: Column) -> Column:
+    """Whether a text is very short or made mostly of repeated passages."""
+    return (quality.n_words < FEWEST_WORDS) | (
+        100 * quality.n_repeat_words > MOST_REPEATED_PERCENT * quality.n_words
+    )
+
+
 def run_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document, and whether it survives line-first cleaning.
 
@@ -55,7 +62,7 @@ def run_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     judged = line_quality.add_line_quality(documents(spark, tables_dir).select("doc_id", "text"))
     q = F.col("quality")
-    failed = (q.n_words < FEWEST_WORDS) | (100 * q.n_repeat_words > MOST_REPEATED_PERCENT * q.n_words)
+    failed = fails_counts(q)
     return judged.select(
         "doc_id", q.n_words.alias("n_words"), q.word_chars.alias("word_chars"),
         q.n_symbols.alias("n_symbols"), q.n_dup_lines.alias("n_dup_lines"),

@@ -141,3 +141,26 @@ def mix(
         )
         .withColumn("taken", F.col("taken_first") + F.col("taken_again"))
     )
+
+
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 42
+) -> DataFrame:
+    """The mix itself: the rows of ``docs`` once for each pass that takes them.
+
+    A document taken in part keeps its first words, with the white space before
+    each.  Rows with equal ids are taken alike.  Documents without words and
+    those with a null id are not part of a mix.
+    """
+    passes = mix(docs, id_col, text_col, source_col, seed).groupBy(F.col(id_col).alias("_id")).agg(
+        F.max("size").alias("_size"), F.array(F.max("taken_first"), F.max("taken_again")).alias("_passes")
+    )
+    words = F.regexp_extract_all(F.col(text_col), F.lit(f"[\\x20\\x09-\\x0D]*{WORD_PATTERN}"), F.lit(0))
+    start = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
+    return (
+        docs.join(passes, docs[id_col] == passes["_id"])
+        .withColumn("_words", F.explode("_passes"))
+        .where("_words > 0")
+        .withColumn(text_col, F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col(text_col)))
+        .select(docs.columns)
+    )

@@ -216,3 +216,23 @@ def near_duplicate_groups(
     return hashed.join(rooted.select("fingerprint", "root").join(named, "root"), "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def representatives(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2
+) -> DataFrame:
+    """The rows of ``docs`` with one document of each group: the one with the smallest id.
+
+    Of repeated rows with that id one stays.  Rows with a null id stay only if
+    no other id is in their group, one for each fingerprint.
+    """
+    found = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
+    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(
+        F.col(id_col).alias("_id")
+    ).agg((F.count(F.lit(1)) > 1).alias("_repeated")).checkpoint()
+    kept = docs.join(first, docs[id_col].eqNullSafe(first["_id"]))
+    again = kept.where("_repeated").withColumn("_fingerprint", fingerprints(F.col(text_col), shingle_words))
+    once = again.dropDuplicates([id_col]).where(F.col(id_col).isNotNull()).unionByName(
+        again.where(F.col(id_col).isNull()).dropDuplicates(["_fingerprint"])
+    )
+    return kept.where("NOT _repeated").select(docs.columns).unionByName(once.select(docs.columns))
