@@ -22,6 +22,7 @@ from clockwatch.session import checkpoint_dir
 BLOCK_WORDS = 32
 DOCUMENTS_PER_SHARD = 4096
 MOST_SHARDS = 1024
+BROADCAST_SOURCES = 100_000
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -122,9 +123,12 @@ def mix(
         .checkpoint()
     )
     place = F.xxhash64(F.lit(seed), "id")
-    dealt = sizes.join(quotas.select("key", "shards"), "key").select(
+    # A source may hold most documents, so rows are dealt by shard, not by source.
+    sources = quotas.select("key", "shards")
+    sources = F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
+    dealt = sizes.join(sources, "key").select(
         "id", "key", "size", place.alias("place"), F.pmod(place, F.col("shards")).alias("shard")
-    )
+    ).repartition("key", "shard")
     by_shard = dealt.groupBy("key", "shard").agg(F.sum("size").alias("shard_size")).join(quotas, "key")
     by_shard = apportion(by_shard, ["shard"], "shard_size", "source_blocks", "blocks", within=["key"])
     shard = Window.partitionBy("key", "shard").orderBy("place", "id", "size")

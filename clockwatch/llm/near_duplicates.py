@@ -28,7 +28,7 @@ from clockwatch.llm.texts import utf8_values
 from clockwatch.session import checkpoint_dir
 
 HASH_SEED = 42
-SEARCHED_AT_ONCE = 1 << 20
+SEARCHED_AT_ONCE = 1 << 17
 SHARD_ROWS = 1 << 18
 
 
