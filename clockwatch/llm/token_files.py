@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 SEGMENTS, PARTS = "segments", "parts"
 SEGMENT_SCHEMA = (
     "part int, segment int, first_token bigint, n_tokens bigint, id_bytes int, doc_ids array<bigint>,"
@@ -116,8 +117,6 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words; one that ends in a full stop or comma reuses its letters."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         known, stems = self.known, {}
         for word in words:
             stem = word.lower() if word.isascii() else word
@@ -135,11 +134,19 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of one text and the end id, as little-endian integers."""
         words = text.replace("\n", " ").split(" ")
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
         if new := set(words).difference(self.known):
             self._learn(new)
         return b"".join(map(self.known.__getitem__, words)) + self.end
 
 
+@cache
+def shared_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """One encoder per Python worker, so that its words outlive a task."""
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -150,7 +157,7 @@ def write_token_files(
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_file, end_id), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer_file, end_id), TaskContext.get().partitionId()
         width, schema = encoder.dtype.itemsize, segment_schema
         ids, texts, size, number, first = [], [], 0, 0, 0
 
