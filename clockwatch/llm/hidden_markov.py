@@ -23,6 +23,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -35,7 +36,7 @@ from clockwatch.llm.scratch import written
 from clockwatch.llm.texts import utf8_values
 
 END = b"\n"  # never inside a word
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 17
 OWN_CLASSES = 4096
 SHARED_CLASSES = 1024
 SUFFIX_BYTES = 3
@@ -43,6 +44,7 @@ STATES = 8
 SAMPLE_TOKENS = 400_000
 SAMPLE_ROUNDS, FULL_ROUNDS = 15, 2
 TRAINING_SPAN = 512
+TEXTS_AT_ONCE = 1000
 SMOOTHING = 0.5
 
 TEXT_SCHEMA = (
@@ -190,13 +192,27 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Words above a count that at most ``most`` words exceed.
+
+    The threshold comes from a histogram with 32 steps to a doubling, so the
+    driver sees a few thousand steps and never a candidate that is not used.
+    """
+    step = F.floor(F.log2("n") * 32)
+    histogram = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    sizes = accumulate(row["count"] for row in histogram)
+    fitting = [row["step"] for row, size in zip(histogram, sizes) if size <= most]
+    return counts.where(step >= (fitting[-1] if fitting else 1 << 30))
+
+
 def classed_texts(texts: DataFrame, frequent: Frequent) -> DataFrame:
     """Turn texts into class sequences, sums over their frequent words, and their other words."""
     table = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, known = TaskContext.get().partitionId() << 33, table.value
-        for batch in batches:
+        parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
+        for batch in parts:
             columns: list[list] = [[], [], [], [], []]
             for text in utf8_values(batch["text"]):
                 words = words_of(text)
@@ -239,8 +255,9 @@ def train_states(training: DataFrame, class_share: np.ndarray) -> States:
     def expected(batches: Iterator[pa.RecordBatch], states: States) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                total = total + Counts.expected(states, spans(batch["classes"].slice(start, 1000))).flat()
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = spans(batch["classes"].slice(start, TEXTS_AT_ONCE))
+                total = total + Counts.expected(states, texts).flat()
         if not np.isscalar(total):
             places = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"place": places, "value": total[places]})
@@ -271,7 +288,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
         F.col(text_col).alias("text"),
     )
     counts = written(count_words(texts.where("training").select("text")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = most_frequent(counts, FREQUENT_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent = Frequent.from_counts([bytes(word) for word in top["word"]], top["n"].tolist())
     own = {word: i for word, i in frequent.ranks.items() if i < OWN_CLASSES}
 
@@ -296,7 +313,8 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     states.emits = states.emits / (n + SMOOTHING * (words + 1))[:, None]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
+        for batch in parts:
             texts = [np.frombuffer(value, np.uint16) for value in batch["classes"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[name] for name in KEPT), pa.array(states.log_likelihoods(texts))], [*KEPT, "states"]
