@@ -4,9 +4,8 @@ Every ``run_*`` function takes ``(spark, tables_dir)`` plus optional
 arguments and returns a DataFrame.  Arguments left out get reproducible
 defaults taken from the data:
 
-* ``now``: the most recent UTC midnight covered by the probe store (the
-  start of its latest ``probe_date``), so rerunning a report over the same
-  store gives the same answer;
+* ``now``: the fixed ``REPORT_TIME``, so that a report never depends on which
+  probes have arrived and planning it reads none;
 * ``owner``, ``address``, ``dns_name``: those of the first registered
   server and address (lowest ids).
 
@@ -17,7 +16,7 @@ made under the session's checkpoint directory.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, time, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -45,21 +44,17 @@ from clockwatch.streaming import probes as streams
 from clockwatch.sources.tables import read_input, read_tables, require_new_location, write_table, write_tables
 
 
+# The instant that reports look back from unless told otherwise.
+REPORT_TIME = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     configure_session(spark)
     return read_tables(spark, tables_dir)
 
 
-def report_time(t: Tables) -> datetime:
-    """Midnight UTC starting the store's latest probe date."""
-    latest = t.probes.agg(F.max("probe_date")).first()[0]
-    if latest is None:
-        return datetime.now(timezone.utc)
-    return datetime.combine(latest, time(0), tzinfo=timezone.utc)
-
-
-def _now(t: Tables, now: datetime | str | None) -> datetime:
-    return report_time(t) if now is None else utc_instant(now)
+def _now(now: datetime | str | None) -> datetime:
+    return REPORT_TIME if now is None else utc_instant(now)
 
 
 def first_server(t: Tables):
@@ -85,7 +80,7 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
 def run_server_history(spark, tables_dir, owner=None, seconds=history.HISTORY_SECONDS, now=None):
     t = _tables(spark, tables_dir)
     owner = owner or first_server(t).owner_id
-    return history.server_history(t, owner, seconds, _now(t, now))
+    return history.server_history(t, owner, seconds, _now(now))
 
 
 def run_server_history_by_address(
@@ -94,7 +89,7 @@ def run_server_history_by_address(
     t = _tables(spark, tables_dir)
     owner = owner or first_server(t).owner_id
     address = address or first_address(t)
-    return history.server_history(t, owner, seconds, _now(t, now), address=address)
+    return history.server_history(t, owner, seconds, _now(now), address=address)
 
 
 def run_server_history_by_name(
@@ -103,7 +98,7 @@ def run_server_history_by_name(
     t = _tables(spark, tables_dir)
     first = first_server(t)
     return history.server_history(
-        t, owner or first.owner_id, seconds, _now(t, now), dns_name=dns_name or first.dns_name
+        t, owner or first.owner_id, seconds, _now(now), dns_name=dns_name or first.dns_name
     )
 
 
@@ -113,8 +108,8 @@ def run_history_all_owners(
     """Write every owner's history partitioned by owner and return the written rows."""
     t = _tables(spark, tables_dir)
     path = f"{output_dir(spark, 'history_all_owners', out_dir)}/history"
-    history.export_history(t, path, seconds, _now(t, now))
-    return spark.read.parquet(path).select("owner_id", *history.HISTORY_COLUMNS)
+    history.export_history(t, path, seconds, _now(now))
+    return spark.read.schema(history.EXPORT_SCHEMA).parquet(path).select("owner_id", *history.HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- views
@@ -134,7 +129,7 @@ def run_probe_history(
     t = _tables(spark, tables_dir)
     owner = owner or first_server(t).owner_id
     address = address or first_address(t)
-    return views.probe_history(t, owner, address, _now(t, now), seconds)
+    return views.probe_history(t, owner, address, _now(now), seconds)
 
 
 def run_latest_probe_time(spark, tables_dir):
@@ -171,7 +166,7 @@ def run_owner_fleet_summary(spark, tables_dir):
 
 def run_history_documents(spark, tables_dir, seconds=history.HISTORY_SECONDS, now=None):
     t = _tables(spark, tables_dir)
-    return documents.history_documents(t, seconds, _now(t, now))
+    return documents.history_documents(t, seconds, _now(now))
 
 
 def run_history_document_for_owner(
@@ -180,13 +175,13 @@ def run_history_document_for_owner(
 ):
     t = _tables(spark, tables_dir)
     return documents.history_document_for_owner(
-        t, owner or first_server(t).owner_id, seconds, _now(t, now), address, dns_name
+        t, owner or first_server(t).owner_id, seconds, _now(now), address, dns_name
     )
 
 
 def run_history_document_parts(spark, tables_dir, seconds=history.HISTORY_SECONDS, now=None):
     t = _tables(spark, tables_dir)
-    return documents.history_document_parts(t, seconds, _now(t, now))
+    return documents.history_document_parts(t, seconds, _now(now))
 
 
 def run_server_list_documents(spark, tables_dir):
@@ -215,7 +210,7 @@ def run_largest_offsets_per_owner(spark, tables_dir, n=views.RECENT_PROBES):
 
 def run_unprobed_addresses(spark, tables_dir, seconds=history.HISTORY_SECONDS, now=None):
     t = _tables(spark, tables_dir)
-    return rankings.unprobed_addresses(t, seconds, _now(t, now))
+    return rankings.unprobed_addresses(t, seconds, _now(now))
 
 
 # ---------------------------------------------------------------- statistics
@@ -417,7 +412,13 @@ def run_load_probe_store(spark, tables_dir, out_dir=None):
     """Validate and rewrite the four tables as a typed set; return the row counts."""
     configure_session(spark)
     out = output_dir(spark, "load_probe_store", out_dir)
-    counts, _ = storage.load_probe_store(spark, tables_dir, out)
+    counts, violations = storage.load_probe_store(spark, tables_dir, out)
+    path = f"{out}/constraint_violations"
+    violations.write.parquet(path)
+    missing = spark.read.schema(violations.schema).parquet(path).where(F.col("rule").startswith("not_null:")).first()
+    if missing is not None:
+        column = missing.rule.removeprefix("not_null:")
+        raise ValueError(f"table {missing.table_name}: column {column} has {missing.n_rows} null values")
     return counts
 
 
@@ -433,7 +434,7 @@ def run_register_views(spark, tables_dir, owner=None, address=None, now=None,
     t = _tables(spark, tables_dir)
     names = storage.register_views(t)
     ph = storage.probe_history_sql(
-        spark, owner or first_server(t).owner_id, address or first_address(t), _now(t, now), seconds
+        spark, owner or first_server(t).owner_id, address or first_address(t), _now(now), seconds
     )
     return storage.view_counts(spark, names, ph)
 

@@ -45,8 +45,8 @@ def join_dimension(
     dim: DataFrame,
     key: str | list[str],
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
-    hot_rows: int = HOT_KEY_ROWS,
+    broadcast_rows: int | None = None,
+    hot_rows: int | None = None,
     bound: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``facts`` to ``dim`` on ``key`` columns (unique in ``dim``).
@@ -55,6 +55,8 @@ def join_dimension(
     keeping the fact side's rows as the driving side.  ``bound`` is an
     optional cheaper DataFrame with at least as many rows as ``dim``.
     """
+    broadcast_rows = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     small = bound is not None and has_at_most(bound, broadcast_rows)
     if small or has_at_most(dim, broadcast_rows):
         return facts.join(F.broadcast(dim), key, how)

@@ -49,8 +49,8 @@ def is_unanswered() -> Column:
 
 
 def name_like(pattern: str) -> Column:
-    """SQL LIKE on the whole name, case-sensitive."""
-    return F.col("dns_name").like(pattern)
+    """SQL LIKE on the whole name, case-sensitive; only ``%`` and ``_`` are special."""
+    return F.col("dns_name").like(pattern.replace("\\", "\\\\"))
 
 
 def mask_unanswered(value: Column) -> Column:

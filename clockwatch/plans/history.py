@@ -41,6 +41,9 @@ HISTORY_COLUMNS = [
     "round_trip_time_secs",
     "local_remote_utc_offset_secs",
 ]
+EXPORT_SCHEMA = "owner_id string, " + ", ".join(
+    f"{name} {'double' if name.endswith('_secs') else 'string'}" for name in HISTORY_COLUMNS
+)
 
 # Display order: name, address (address order), send time, site id, attempt id.
 HISTORY_ORDER = ["dns_name", "address_key", "time_request_sent", "probe_site_id", "probe_attempt_id"]

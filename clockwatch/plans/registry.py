@@ -42,13 +42,21 @@ def canonical_addresses(records: DataFrame) -> DataFrame:
     )
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def _first_entry(body: Column) -> tuple[Column, Column]:
-    """(first key, raw JSON text of its last value) of a JSON object body."""
-    keys = F.json_object_keys(body)
-    first = F.get(keys, 0)
-    entries = F.map_entries(F.from_json(body, "map<string,string>"))
+    """(first key, its last value if that is an object, as JSON text) of an object body."""
+    first = F.get(F.json_object_keys(body), 0)
+    entries = F.map_entries(F.from_json(body, "map<string,variant>", _STRICT))
     value = F.try_element_at(F.filter(entries, lambda e: e["key"] == first), F.lit(-1))["value"]
-    return first, value
+    return first, F.when(F.schema_of_variant(value).startswith("OBJECT"), F.to_json(value))
+
+
+def _is_one_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else."""
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT)
+    return F.json_object_keys(body).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def parse_registrations(requests: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def parse_registrations(requests: DataFrame) -> DataFrame:
     decoded = requests.select(
         "request_seq",
         F.col("owner_id").alias("owner_text"),
-        F.json_object_keys("body").isNotNull().alias("is_object"),
+        _is_one_object(F.col("body")).alias("is_object"),
         first.alias("dns_name"),
         value.alias("value"),
     ).select("*", F.from_json("value", _METADATA_SCHEMA).alias("meta"))
@@ -73,7 +81,7 @@ def parse_registrations(requests: DataFrame) -> DataFrame:
         F.when(~c("is_object"), F.lit("body is not a JSON object"))
         .when(c("dns_name").isNull(), F.lit("body has no keys"))
         .when(
-            c("value").isNull() | ~F.trim(c("value")).startswith("{") | c("meta").isNull(),
+            c("value").isNull() | c("meta").isNull(),
             F.lit("first value is not an object"),
         )
         .when(c("owner_text").isNull(), F.lit("owner is missing"))

@@ -17,11 +17,9 @@ from clockwatch.operators.joins import address_dimension, join_dimension
 
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
-# Below this estimate a sketch can be off by a whole collision, more than 5%
-# of a small count, so those groups are counted exactly instead.
-EXACT_DISTINCT_BELOW = 1_000
+# log2 of the sketch's registers for distinct counts: about 1% error on large
+# groups, next to none on groups of a few hundred.
+DISTINCT_SKETCH_BITS = 14
 DRIFT_EPOCH = datetime(2026, 3, 1, tzinfo=timezone.utc)
 SECONDS_PER_DAY = 86_400
 
@@ -75,37 +73,12 @@ def round_trip_quantiles_by_site(t: Tables) -> DataFrame:
 def distinct_addresses_by_site_day(t: Tables) -> DataFrame:
     """Per existing site and UTC day: probes and estimated distinct addresses.
 
-    A HyperLogLog sketch per (site, day) gives the estimate.  Groups whose
-    estimate is small are recounted exactly from distinct (site, day,
-    address) triples, which for those groups are few; large groups keep the
-    sketch, whose relative error there is about 1%.
+    Every (site, day) has one sketch, merged from the tasks that saw it.
     """
-    keys = ["probe_site_id", "probe_date"]
-    probes = join_dimension(
-        t.probes.select(*keys, "server_address_id"), t.sites.select("probe_site_id"),
-        "probe_site_id", "left_semi",
-    )
-    # One row per (site, day); cached because it is sized, filtered and joined.
-    per_day = (
-        probes.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_probes"),
-            F.approx_count_distinct("server_address_id", DISTINCT_RSD).alias("estimate"),
-        )
-        .cache()
-    )
-    small = per_day.where(F.col("estimate") < EXACT_DISTINCT_BELOW).select(*keys)
-    exact = (
-        join_dimension(probes, small, keys, "left_semi")
-        .groupBy(*keys, "server_address_id")
-        .agg(F.lit(1).alias("one"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    counted = per_day.join(exact, keys, "left").select(
-        *keys,
-        "n_probes",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_addresses"),
+    counted = t.probes.groupBy("probe_site_id", "probe_date").agg(
+        F.count(F.lit(1)).alias("n_probes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("server_address_id", DISTINCT_SKETCH_BITS))
+        .cast("double").alias("approx_addresses"),
     )
     return join_dimension(counted, t.sites, "probe_site_id").select(
         F.col("site_location_id").alias("probe_site"), "probe_date", "n_probes", "approx_addresses"

@@ -24,6 +24,7 @@ from clockwatch.operators.joins import BROADCAST_ROWS, address_dimension, has_at
 from clockwatch.operators.predicates import is_unanswered
 from clockwatch.plans import ingest
 from clockwatch.plans.views import RECENT_PROBES, recent_probe_columns
+from clockwatch.sources.tables import path_exists
 from clockwatch.session import configure_session
 
 
@@ -116,10 +117,9 @@ def start_unanswered_probes(
 
 
 def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    stored = spark.read.parquet(path)
     older = stored.where(F.col("version") < batch_id)
     latest = older.agg(F.max("version")).first()[0]
     if latest is None:
@@ -214,11 +214,9 @@ def start_report_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         after = stored_max
-        try:
+        if path_exists(spark, commits_path):
             earlier = spark.read.parquet(commits_path).where(F.col("ingest_batch") < batch_id)
             after = max(after, earlier.agg(F.max("high_water_mark")).first()[0] or 0)
-        except Exception:
-            pass
         accepted, rejected, hwm = ingest.ingest_probe_reports(t, batch, default_site, after=after)
         overwrite_batch(accepted, probes_path, ["ingest_batch", "probe_date"], batch_id)
         overwrite_batch(rejected, quarantine_path, ["ingest_batch"], batch_id)

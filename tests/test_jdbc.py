@@ -19,6 +19,6 @@ def test_jdbc_round_trip(spark):
     write_jdbc(t, url, DERBY)
     back = read_jdbc(spark, url, DERBY, num_partitions=4)
     for name, df in t.by_name().items():
-        assert back.by_name()[name].schema.simpleString() == df.schema.simpleString() or name
+        assert back.by_name()[name].schema.simpleString() == df.schema.simpleString(), name
         assert multiset(rows_of(back.by_name()[name])) == multiset(rows_of(df)), name
     assert back.probes.rdd.getNumPartitions() == 4

@@ -33,7 +33,8 @@ def test_hot_key_split_equals_plain_join(spark):
     dim = t.addresses.select("server_address_id", "address")
     plain = t.probes.join(dim, "server_address_id")
     for how in ("inner", "left", "left_anti"):
-        split = join_dimension(t.probes, dim, "server_address_id", how, broadcast_rows=0, hot_rows=1000)
+        split = join_dimension(t.probes, dim, "server_address_id", how, broadcast_rows=20, hot_rows=1000)
+        assert "Union" in _plan(split)
         plain = t.probes.join(dim, "server_address_id", how)
         assert multiset(rows_of(split)) == multiset(rows_of(plain))
 
@@ -43,8 +44,10 @@ def test_large_registry_path_gives_the_same_rankings(spark, monkeypatch):
     small = [multiset(rows_of(f(t))) for f in (rankings.most_recent_probes_per_owner,
                                                rankings.largest_offsets_per_owner,
                                                rankings.latest_probe_per_address)]
-    monkeypatch.setattr(rankings, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr("clockwatch.operators.joins.BROADCAST_ROWS", 0)
+    monkeypatch.setattr(rankings, "BROADCAST_ROWS", 20)
+    monkeypatch.setattr("clockwatch.operators.joins.BROADCAST_ROWS", 20)
+    monkeypatch.setattr("clockwatch.operators.joins.HOT_KEY_ROWS", 1000)
+    assert "Union" in _plan(rankings.largest_offsets_per_owner(t))
     large = [multiset(rows_of(f(t))) for f in (rankings.most_recent_probes_per_owner,
                                                rankings.largest_offsets_per_owner,
                                                rankings.latest_probe_per_address)]
