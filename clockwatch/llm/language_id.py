@@ -42,9 +42,9 @@ def packed_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(text) for text in texts])
     # Drop the positions where the next text's starting run is the last byte.
     inside = np.ones(len(grams) + ORDER, bool)
-    ends = np.cumsum(lengths + ORDER)[:-1]
+    starts = np.cumsum(lengths + ORDER)[:-1]
     for step in range(ORDER):
-        inside[ends + step] = False
+        inside[starts - ORDER + step] = False
     return grams[inside[: len(grams)]], lengths
 
 

@@ -156,15 +156,18 @@ def mixed_documents(
     each.  Rows with equal ids are taken alike.  Documents without words and
     those with a null id are not part of a mix.
     """
-    passes = mix(docs, id_col, text_col, source_col, seed).groupBy(F.col(id_col).alias("_id")).agg(
-        F.max("size").alias("_size"), F.array(F.max("taken_first"), F.max("taken_again")).alias("_passes")
+    passes = mix(docs, id_col, text_col, source_col, seed).groupBy(F.col(id_col).alias("id")).agg(
+        F.max("size").alias("size"), F.array(F.max("taken_first"), F.max("taken_again")).alias("passes")
     )
-    words = F.regexp_extract_all(F.col(text_col), F.lit(f"[\\x20\\x09-\\x0D]*{WORD_PATTERN}"), F.lit(0))
-    start = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
-    return (
-        docs.join(passes, docs[id_col] == passes["_id"])
-        .withColumn("_words", F.explode("_passes"))
-        .where("_words > 0")
-        .withColumn(text_col, F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col(text_col)))
-        .select(docs.columns)
+    # Rows travel as one column, so their names can't meet those used here.
+    taken = (
+        docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+        .join(passes, "id")
+        .select("row", "size", F.explode("passes").alias("words"))
+        .where("words > 0")
     )
+    text = F.col("row")[text_col]
+    words = F.regexp_extract_all(text, F.lit(f"[\\x20\\x09-\\x0D]*{WORD_PATTERN}"), F.lit(0))
+    start = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), "")
+    cut = F.when(F.col("words") < F.col("size"), start).otherwise(text)
+    return taken.select(*[(cut if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns])

@@ -228,11 +228,12 @@ def representatives(
     """
     found = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
     first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(
-        F.col(id_col).alias("_id")
-    ).agg((F.count(F.lit(1)) > 1).alias("_repeated")).checkpoint()
-    kept = docs.join(first, docs[id_col].eqNullSafe(first["_id"]))
-    again = kept.where("_repeated").withColumn("_fingerprint", fingerprints(F.col(text_col), shingle_words))
-    once = again.dropDuplicates([id_col]).where(F.col(id_col).isNotNull()).unionByName(
-        again.where(F.col(id_col).isNull()).dropDuplicates(["_fingerprint"])
-    )
-    return kept.where("NOT _repeated").select(docs.columns).unionByName(once.select(docs.columns))
+        F.col(id_col).alias("first_id")
+    ).agg((F.count(F.lit(1)) > 1).alias("repeated")).checkpoint()
+    # Rows travel as one column, so their names can't meet those used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    kept = rows.join(first, rows["id"].eqNullSafe(first["first_id"])).select("row", "id", "repeated")
+    again = kept.where("repeated").withColumn("fingerprint", F.when(
+        F.col("id").isNull(), fingerprints(F.col("row")[text_col], shingle_words)
+    )).dropDuplicates(["id", "fingerprint"])
+    return kept.where("NOT repeated").select("row").unionByName(again.select("row")).select("row.*")
