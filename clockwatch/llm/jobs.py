@@ -123,17 +123,16 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def fingerprint_edits(edits: DataFrame) -> DataFrame:
     """Compare documents with an edited version of themselves and with the next document.
 
-    ``edits`` has ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the id
-    of the next document.
+    ``edits`` has ``doc_id``, ``text``, ``edited_text`` and ``next_text``.
     """
     marked = edits.select(
-        "doc_id", "next_id", F.char_length("text").cast("bigint").alias("n_chars"),
+        "doc_id", F.char_length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited_text", 256).alias("edited_sha256"),
         fingerprints.fingerprint("text").alias("fingerprint"),
         fingerprints.fingerprint("edited_text").alias("edited_fingerprint"),
-    ).checkpoint()
-    following = marked.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return marked.join(following, "next_id").select(
+        fingerprints.fingerprint("next_text").alias("next_fingerprint"),
+    )
+    return marked.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
