@@ -3,9 +3,10 @@
 Words fall into classes: each of the most frequent training words is a class
 of its own, the others share classes by their last bytes.  A latent state
 emits classes, and a class emits its words by their smoothed training counts.
-The states' parameters come from Baum-Welch: every partition returns expected
-counts, which are summed and normalised.  A text's likelihood is exact, by the
-scaled forward recursion over the whole text.
+The states' parameters come from Baum-Welch over all training texts: every
+partition returns expected counts, which are summed and normalised, until the
+likelihood settles.  A text's likelihood is exact, by the scaled forward
+recursion over the whole text.
 
 The log probability of a text splits in two.  The states only see classes,
 which any task can compute.  The words' counts are needed as a sum over the
@@ -41,10 +42,10 @@ OWN_CLASSES = 4096
 SHARED_CLASSES = 1024
 SUFFIX_BYTES = 3
 STATES = 8
-SAMPLE_TOKENS = 400_000
-SAMPLE_ROUNDS, FULL_ROUNDS = 15, 2
+SETTLED = 1e-4
 TRAINING_SPAN = 512
 TEXTS_AT_ONCE = 1000
+TOKENS_AT_ONCE = 1 << 19
 SMOOTHING = 0.5
 
 TEXT_SCHEMA = (
@@ -100,6 +101,21 @@ class States:
         emits = counts.emits + SMOOTHING * len(class_share) * class_share[:, None]
         return cls(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
+    def forward(self, steps: list[np.ndarray], last: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled forward probabilities and their scales, position after position.
+
+        ``last`` has those of the position before; without it the texts start.
+        """
+        ahead = self.emits.take(np.concatenate(steps), axis=0)
+        scales, at, ones = np.empty(len(ahead)), 0, np.ones(STATES)
+        for n in map(len, steps):
+            now = ahead[at : at + n]
+            now *= self.start if last is None else last[:n] @ self.moves
+            scale = scales[at : at + n] = now @ ones
+            now /= scale[:, None]
+            last, at = now, at + n
+        return ahead, scales
+
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each class sequence, all texts side by side."""
         order, steps = side_by_side(texts)
@@ -117,45 +133,64 @@ class States:
 
 @dataclass
 class Counts:
-    """Expected counts of one Baum-Welch round."""
+    """Expected counts of one Baum-Welch round, and the natural log likelihood they were taken at."""
 
     start: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
+    log_likelihood: float = 0.0
 
     @classmethod
     def expected(cls, states: States, texts: list[np.ndarray]) -> Counts:
-        """Forward and backward passes over class sequences, all side by side."""
+        """Forward and backward passes over whole class sequences, all side by side.
+
+        Long texts are worked off in portions of positions: a first forward
+        pass keeps the states between portions, so memory stays bounded.
+        """
         _, steps = side_by_side(texts)
-        ahead, scales, now = [], [], np.tile(states.start, (len(texts), 1))
-        for t, classes in enumerate(steps):
-            now = (now[: len(classes)] @ states.moves if t else now) * states.emits[classes]
-            scales.append(now.sum(axis=1, keepdims=True))
-            now = now / scales[-1]
-            ahead.append(now)
-        moves, back = np.zeros_like(states.moves), np.ones((0, STATES))
-        posteriors = [ahead[-1]] * len(steps)
-        for t in range(len(steps) - 1, -1, -1):
+        portions, before = [*portions_of(steps)], [None]
+        for portion in portions[:-1]:
+            before.append(states.forward(portion, before[-1])[0][-len(portion[-1]) :].copy())
+        total = cls(np.zeros(STATES), np.zeros_like(states.moves), np.zeros_like(states.emits))
+        back = np.ones((0, STATES))
+        for portion, last in zip(reversed(portions), reversed(before)):
+            back = total.add(states, portion, last, back)
+        total.moves *= states.moves
+        return total
+
+    def add(self, states: States, steps: list[np.ndarray], last: np.ndarray | None, back: np.ndarray) -> np.ndarray:
+        """Add the counts of some positions, between the states ``last`` before and ``back`` after them."""
+        ahead, scales = states.forward(steps, last)
+        classes, sizes = np.concatenate(steps), np.array([len(step) for step in steps])
+        weighed = states.emits.take(classes, axis=0)
+        weighed /= scales[:, None]
+        backs, end = np.ones_like(ahead), len(ahead)
+        for n in sizes[::-1].tolist():
             # Texts that end here have nothing after them.
-            back = np.concatenate([back, np.ones((len(steps[t]) - len(back), STATES))])
-            posteriors[t] = ahead[t] * back
-            if t:
-                weighed = states.emits[steps[t]] * back / scales[t]
-                moves += ahead[t - 1][: len(weighed)].T @ weighed
-                back = weighed @ states.moves.T
-        classes, weights = np.concatenate(steps), np.concatenate(posteriors)
-        emits = np.column_stack([
-            np.bincount(classes, weights=weights[:, state], minlength=len(states.emits)) for state in range(STATES)
-        ])
-        return cls(posteriors[0].sum(axis=0), moves * states.moves, emits)
+            backs[end - n : end - n + len(back)] = back
+            now = weighed[end - n : end]
+            now *= backs[end - n : end]
+            back = now @ states.moves.T
+            end -= n
+        first, posteriors = sizes[0], ahead * backs
+        previous = np.arange(first, len(ahead)) - np.repeat(sizes[:-1], sizes[1:])
+        self.moves += ahead.take(previous, axis=0).T @ weighed[first:]
+        if last is None:
+            self.start += posteriors[:first].sum(axis=0)
+        else:
+            self.moves += last[:first].T @ weighed[:first]
+        for state in range(STATES):
+            self.emits[:, state] += np.bincount(classes, posteriors[:, state], len(self.emits))
+        self.log_likelihood += float(np.log(scales).sum())
+        return back
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([self.start, self.moves.ravel(), self.emits.ravel()])
+        return np.concatenate([[self.log_likelihood], self.start, self.moves.ravel(), self.emits.ravel()])
 
     @classmethod
     def from_flat(cls, values: np.ndarray) -> Counts:
-        start, moves, emits = np.split(values, [STATES, STATES + STATES * STATES])
-        return cls(start, moves.reshape(STATES, STATES), emits.reshape(-1, STATES))
+        likelihood, start, moves, emits = np.split(values, np.cumsum([1, STATES, STATES * STATES]))
+        return cls(start, moves.reshape(STATES, STATES), emits.reshape(-1, STATES), float(likelihood[0]))
 
 
 def side_by_side(texts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -166,9 +201,21 @@ def side_by_side(texts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]
     place[order] = np.arange(len(texts))
     flat, ends = np.concatenate(texts), np.cumsum(lengths)
     position = np.arange(len(flat)) - np.repeat(ends - lengths, lengths)
-    rank = np.repeat(place, lengths)
-    by_step = np.lexsort((rank, position))
-    return order, np.split(flat[by_step], np.cumsum(np.bincount(position))[:-1])
+    steps = np.cumsum(np.bincount(position))
+    by_step = np.empty_like(flat)
+    by_step[np.concatenate([[0], steps[:-1]])[position] + np.repeat(place, lengths)] = flat
+    return order, np.split(by_step, steps[:-1])
+
+
+def portions_of(steps: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Consecutive positions with at most about ``TOKENS_AT_ONCE`` tokens."""
+    start = size = 0
+    for i, step in enumerate(steps):
+        if size and size + len(step) > TOKENS_AT_ONCE:
+            yield steps[start:i]
+            start, size = i, 0
+        size += len(step)
+    yield steps[start:]
 
 
 def spans(column: pa.Array) -> list[np.ndarray]:
@@ -237,20 +284,11 @@ def classed_texts(texts: DataFrame, frequent: Frequent) -> DataFrame:
 
 
 def train_states(training: DataFrame, class_share: np.ndarray) -> States:
-    """Baum-Welch: many rounds on a bounded sample of texts, then rounds over all of them."""
-    total = training.agg(F.sum("n_tokens")).first()[0] or 0
+    """Baum-Welch over all texts, until a round changes the log likelihood of a token by less than ``SETTLED``."""
+    tokens = training.agg(F.sum("n_tokens")).first()[0] or 0
     states = States.first_guess(class_share)
-    if not total:
+    if not tokens:
         return states
-    part = min(1.0, SAMPLE_TOKENS / total)
-    chosen = F.pmod(F.xxhash64("classes"), F.lit(1_000_003)) < part * 1_000_003
-    heads = training.where(chosen).select(
-        F.substring("classes", 1, 2 * TRAINING_SPAN).alias("classes")
-    ).limit(SAMPLE_TOKENS // 100).toArrow()["classes"].combine_chunks()
-    if len(heads):
-        sample = spans(heads)
-        for _ in range(SAMPLE_ROUNDS):
-            states = States.from_counts(Counts.expected(states, sample), class_share)
 
     def expected(batches: Iterator[pa.RecordBatch], states: States) -> Iterator[pa.RecordBatch]:
         total = 0
@@ -262,15 +300,19 @@ def train_states(training: DataFrame, class_share: np.ndarray) -> States:
             places = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"place": places, "value": total[places]})
 
-    for _ in range(FULL_ROUNDS):
+    before = -np.inf
+    while True:
         sums = (
             training.select("classes").mapInArrow(partial(expected, states=states), "place bigint, value double")
             .groupBy("place").agg(F.sum("value").alias("value")).toPandas()
         )
-        values = np.zeros(STATES + STATES * STATES + STATES * len(class_share))
+        values = np.zeros(1 + STATES + STATES * STATES + STATES * len(class_share))
         values[sums["place"]] = sums["value"]
-        states = States.from_counts(Counts.from_flat(values), class_share)
-    return states
+        counts = Counts.from_flat(values)
+        states = States.from_counts(counts, class_share)
+        if abs(counts.log_likelihood - before) < SETTLED * tokens:
+            return states
+        before = counts.log_likelihood
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

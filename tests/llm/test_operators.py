@@ -213,6 +213,37 @@ def test_hidden_markov_likelihood_and_counts():
     assert better.emits.sum(axis=0) == pytest.approx(1)
 
 
+def test_hidden_markov_learns_from_all_texts(spark):
+    rng = np.random.default_rng(3)
+    share = np.full(40, 1 / 40)
+    # Texts change after their first words, so their starts alone teach other states.
+    texts = [
+        np.concatenate([rng.integers(0, 20, n), rng.integers(20, 40, 2 * n)]).astype(np.uint16)
+        for n in (5, 30, 100, 150)
+    ]
+    want, before = hidden_markov.States.first_guess(share), -np.inf
+    while True:
+        now = want.log_likelihoods(texts).sum() * np.log(10)
+        want = hidden_markov.States.from_counts(hidden_markov.Counts.expected(want, texts), share)
+        if abs(now - before) < hidden_markov.SETTLED * sum(map(len, texts)):
+            break
+        before = now
+    rows = [(text.tobytes(), len(text)) for text in texts]
+    got = hidden_markov.train_states(spark.createDataFrame(rows, "classes binary, n_tokens bigint"), share)
+    assert got.emits == pytest.approx(want.emits, rel=1e-6) and got.moves == pytest.approx(want.moves, rel=1e-6)
+    assert got.start == pytest.approx(want.start, rel=1e-6)
+
+
+def test_hidden_markov_long_texts_in_portions(monkeypatch):
+    rng = np.random.default_rng(5)
+    states = hidden_markov.States.first_guess(np.full(6, 1 / 6))
+    texts = [rng.integers(0, 6, n).astype(np.uint16) for n in (700, 1, 40, 1300)]
+    whole = hidden_markov.Counts.expected(states, texts)
+    monkeypatch.setattr(hidden_markov, "TOKENS_AT_ONCE", 50)
+    assert hidden_markov.Counts.expected(states, texts).flat() == pytest.approx(whole.flat())
+    assert whole.log_likelihood == pytest.approx(states.log_likelihoods(texts).sum() * np.log(10))
+
+
 def test_scores(docs, empty):
     from pyspark.sql import functions as F
 
