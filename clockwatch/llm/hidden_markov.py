@@ -43,7 +43,6 @@ SHARED_CLASSES = 1024
 SUFFIX_BYTES = 3
 STATES = 8
 SETTLED = 1e-4
-TRAINING_SPAN = 512
 TEXTS_AT_ONCE = 1000
 TOKENS_AT_ONCE = 1 << 19
 SMOOTHING = 0.5
@@ -218,12 +217,6 @@ def portions_of(steps: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
     yield steps[start:]
 
 
-def spans(column: pa.Array) -> list[np.ndarray]:
-    """Stored class sequences cut into training spans."""
-    texts = [np.frombuffer(value, np.uint16) for value in column.to_pylist()]
-    return [text[i : i + TRAINING_SPAN] for text in texts for i in range(0, len(text), TRAINING_SPAN)]
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """Training counts: ``word`` (binary) and ``n``."""
 
@@ -294,8 +287,8 @@ def train_states(training: DataFrame, class_share: np.ndarray) -> States:
         total = 0
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = spans(batch["classes"].slice(start, TEXTS_AT_ONCE))
-                total = total + Counts.expected(states, texts).flat()
+                part = batch["classes"].slice(start, TEXTS_AT_ONCE).to_pylist()
+                total = total + Counts.expected(states, [np.frombuffer(text, np.uint16) for text in part]).flat()
         if not np.isscalar(total):
             places = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"place": places, "value": total[places]})

@@ -219,7 +219,7 @@ def test_hidden_markov_learns_from_all_texts(spark):
     # Texts change after their first words, so their starts alone teach other states.
     texts = [
         np.concatenate([rng.integers(0, 20, n), rng.integers(20, 40, 2 * n)]).astype(np.uint16)
-        for n in (5, 30, 100, 150)
+        for n in (5, 30, 600, 900)
     ]
     want, before = hidden_markov.States.first_guess(share), -np.inf
     while True:
