@@ -26,6 +26,7 @@ from clockwatch.llm.texts import slices_by_size, utf8_values
 ORDER = 3
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 20
+TRAINING_PARTS = 8
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -97,10 +98,14 @@ def train(labelled: DataFrame, text_col: str, language_col: str, texts_per_langu
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).where(
         "text IS NOT NULL AND language IS NOT NULL"
     )
-    sizes = rows.groupBy("language").count()
+    # Copies have one hash, so the share is of a language's distinct texts.
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.select("language", "hash").distinct().groupBy("language").count()
     share = F.lit(float(texts_per_language)) / F.col("count")
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    sample = rows.join(F.broadcast(sizes), "language").where(place < share).select("language", "text").distinct()
+    place = F.pmod("hash", F.lit(1_000_003)) / 1_000_003.0
+    sample = hashed.join(F.broadcast(sizes), "language").where(place < share).select("language", "text", "hash").distinct()
+    # A language's texts meet in a few tasks, which count their common grams once.
+    sample = sample.repartition("language", F.pmod("hash", F.lit(TRAINING_PARTS)))
 
     def count(batches):
         for batch in batches:

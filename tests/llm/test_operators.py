@@ -111,6 +111,19 @@ def test_language_costs_and_held_out_texts(spark, docs, empty):
     assert language_id.total_bits([padded[3:]], [tree])[0, 0] == pytest.approx(cost)
 
 
+def test_language_made_mostly_of_copies(spark):
+    from pyspark.sql import functions as F
+
+    few = spark.range(50).select(F.concat(F.lit("ein Satz Nummer "), "id").alias("text"), F.lit("de").alias("lang"))
+    copies = spark.range(200_000).select(F.lit("immer derselbe Satz").alias("text"), F.lit("de").alias("lang"))
+    trees = language_id.train(few.unionByName(copies), "text", "lang")
+    # All 51 distinct texts fit into the sample, whatever the number of copies.
+    only = language_id.train(few.unionByName(copies.limit(1)), "text", "lang")
+    assert list(trees) == ["de"]
+    for got, want in zip(trees["de"].gram_bits, only["de"].gram_bits):
+        assert got == pytest.approx(want)
+
+
 def test_apportionment_equals_seat_by_seat(spark):
     rng = random.Random(5)
     weights = [rng.choice([0, 1, 1, 3, 50, 997]) for _ in range(12)]
