@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clockwatch.llm import (
     chat_format,
+    conversation_repair,
     fingerprints,
     hidden_markov,
     language_id,
@@ -22,6 +23,7 @@ from clockwatch.llm import (
     piece_lattice,
     token_counts,
     token_files,
+    warc,
 )
 from clockwatch.llm.pieces import load_pieces
 from clockwatch.llm.scratch import new_folder
@@ -117,6 +119,15 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def repair_report(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``ids``, with a digest of the repaired turns."""
+    lines = F.transform("repaired", lambda t: F.concat(t.role, F.lit(":"), t.text))
+    return conversation_repair.repair_conversations(turns, ids).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
+
+
 # -- fingerprints ---------------------------------------------------------------
 
 
@@ -200,3 +211,21 @@ def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = hash_fold("doc_id", SCORE_FOLDS) == SCORE_HELD_OUT
     scores = hidden_markov.score(documents(spark, tables_dir), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+# -- web archives -------------------------------------------------------------------
+
+CRAWL_TIME = "2026-06-01T00:00:00Z"
+
+
+def run_page_archives(spark: SparkSession, tables_dir: str, captured_at: str = CRAWL_TIME) -> DataFrame:
+    """Write every page to WARC archives and list what the index of the archives holds.
+
+    The archives go to a new folder under the session's checkpoint folder.
+    Pages carry no capture time of their own, so all get that of the crawl.
+    """
+    path = new_folder(spark, "page-archives")
+    warc.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path, captured_at)
+    return warc.capture_index(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key"
+    )
