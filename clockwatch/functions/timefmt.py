@@ -23,6 +23,8 @@ _INSTANT = (
 )
 # ``0.007 seconds``, ``-0.0042 seconds``, ``1 second``.
 _SECONDS = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*seconds?\s*$"
+# ``-00:01:01.5``, ``1 day 02:00:00``, ``-1 days +02:03:04``, ``3 days``.
+_INTERVAL = r"^(?:[+-]?\d{1,6} days?)?(?:(?:^|(?<=[ys]) )[+-]?\d{1,7}:[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?$"
 
 
 def utc_instant(value: datetime | str | None) -> datetime:
@@ -45,22 +47,8 @@ def cutoff(now: datetime | str | None, seconds: int) -> datetime:
 
 def parse_instant(text: Column) -> Column:
     """Instant from text with an explicit UTC offset; null when invalid."""
-    s = F.regexp_replace(text, r"^\s+|\s+$", "")
-    date = F.regexp_extract(s, _INSTANT, 1)
-    time = F.regexp_extract(s, _INSTANT, 2)
-    frac = F.rpad(F.regexp_extract(s, _INSTANT, 3), 6, "0")
-    zone = F.regexp_extract(s, _INSTANT, 4)
-    digits = F.regexp_replace(zone, ":", "")
-    offset = (
-        F.when(zone == "Z", F.lit("+00:00"))
-        .when(F.length(digits) == 3, F.concat(digits, F.lit(":00")))
-        .otherwise(F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
-    )
-    iso = F.concat(date, F.lit("T"), time, F.lit("."), frac, offset)
-    return F.when(
-        s.rlike(_INSTANT),
-        F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")),
-    )
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(trimmed.rlike(_INSTANT), trimmed.try_cast("timestamp"))
 
 
 def parse_seconds_us(text: Column) -> Column:
@@ -72,6 +60,22 @@ def parse_seconds_us(text: Column) -> Column:
     )
 
 
+def parse_interval_us(text: Column) -> Column:
+    """Microseconds from ``[N day[s]] [[-]H:MM:SS[.ffffff]]``, a day being 24 hours; null when invalid.
+
+    Days and time have a sign each.  Months and years have no fixed length and are invalid.
+    """
+
+    days = F.when(text.contains("day"), F.substring_index(text, " ", 1).try_cast("bigint")).otherwise(F.lit(0))
+    clock = F.when(text.contains(":"), F.substring_index(text, " ", -1)).otherwise(F.lit("0:0:0"))
+    hours = F.abs(F.substring_index(clock, ":", 1).try_cast("bigint"))
+    minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("bigint")
+    seconds_us = (F.substring_index(clock, ":", -1).try_cast("decimal(8,6)") * MICROS_PER_SECOND).cast("bigint")
+    time = (hours * 60 + minutes) * MICROS_PER_MINUTE + seconds_us
+    signed = F.when(clock.startswith("-"), -time).otherwise(time)
+    return F.when(text.rlike(_INTERVAL) & (text != ""), days * 24 * 60 * MICROS_PER_MINUTE + signed)
+
+
 def elapsed_us(later: Column, earlier: Column) -> Column:
     """Microseconds from ``earlier`` to ``later``."""
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clockwatch.functions.timefmt import utc_instant
 from clockwatch.model import Tables
-from clockwatch.model import ADDRESSES, PROBES, SERVERS, SITES
+from clockwatch.model import ADDRESSES, PROBES, SERVERS, SITES, STORED_TABLES
 from clockwatch.plans import (
     deletes,
     documents,
@@ -31,17 +31,23 @@ from clockwatch.plans import (
     ingest,
     listing,
     loading,
+    outages,
     quality,
     rankings,
     registry,
     reseed,
+    resolution,
+    retention,
     statistics,
     storage,
     views,
 )
 from clockwatch.session import checkpoint_dir, configure_session
 from clockwatch.streaming import probes as streams
-from clockwatch.sources.tables import read_input, read_tables, require_new_location, write_table, write_tables
+from clockwatch.sources.database import convert_tables
+from clockwatch.sources.tables import (
+    read_input, read_tables, require_new_location, table_path, write_table, write_tables,
+)
 
 
 # The instant that reports look back from unless told otherwise.
@@ -237,6 +243,19 @@ def run_owner_daily_health(spark, tables_dir):
     return statistics.owner_daily_health(_tables(spark, tables_dir))
 
 
+def run_address_outages(spark, tables_dir):
+    return outages.address_outages(_tables(spark, tables_dir))
+
+
+def run_site_clock_disagreement(spark, tables_dir):
+    return statistics.site_clock_disagreement(_tables(spark, tables_dir))
+
+
+def run_stale_addresses_after_reregistration(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return resolution.stale_addresses_after_reregistration(t, read_input(spark, tables_dir, "deleted_addresses"))
+
+
 def run_unanswered_summary_by_site_day(spark, tables_dir):
     return statistics.unanswered_summary_by_site_day(_tables(spark, tables_dir))
 
@@ -405,9 +424,61 @@ def run_purge_orphan_probes(spark, tables_dir, out_dir=None):
     return orphans
 
 
+def run_drop_repeated_deliveries(spark, tables_dir, out_dir=None):
+    """Write the probe store without measurements delivered again; return the removed probes."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "drop_repeated_deliveries", out_dir)
+    require_new_location(tables_dir, out)
+    keys = read_input(spark, tables_dir, "probe_keys")
+    removed = retention.repeated_deliveries(t.probes, keys).checkpoint(eager=True)
+    write_table(retention.without_probes(t.probes, removed), out, PROBES)
+    return removed
+
+
+def run_archive_old_probes(spark, tables_dir, keep_days=retention.KEEP_DAYS, now=None, out_dir=None):
+    """Write daily summaries of old probes and a store with the newer ones; return the summaries."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "archive_old_probes", out_dir)
+    require_new_location(tables_dir, out)
+    old, kept = retention.split_by_age(t.probes, _now(now), keep_days)
+    summaries, path = retention.daily_summaries(old), f"{out}/daily_summaries.parquet"
+    summaries.write.parquet(path)
+    write_table(kept, out, PROBES)
+    return spark.read.schema(summaries.schema).parquet(path)
+
+
+def run_refresh_server_addresses(spark, tables_dir, out_dir=None):
+    """Write the addresses that the DNS records give now; return what became of each address."""
+    t = _tables(spark, tables_dir)
+    out = output_dir(spark, "refresh_server_addresses", out_dir)
+    require_new_location(tables_dir, out)
+    decisions, addresses = resolution.refresh_server_addresses(t, read_input(spark, tables_dir, "dns_records"))
+    write_table(addresses, out, ADDRESSES)
+    return decisions
+
+
 # ---------------------------------------------------------------- storage
 
 
+def import_source_database(spark, export_dir, out_dir=None):
+    """Convert an export of the service's own database; return its probes with their servers.
+
+    ``export_dir`` holds ``<table>.parquet`` with the database's column names and
+    text values.  All four tables are written in stored form, and the rows that
+    cannot be converted under ``quarantine``.
+    """
+    configure_session(spark)
+    out = output_dir(spark, "import_source_database", out_dir)
+    require_new_location(export_dir, out)
+    tables, rejected = convert_tables({
+        name: spark.read.parquet(table_path(export_dir, name)) for name in STORED_TABLES
+    })
+    write_tables(tables, out)
+    for name, rows in rejected.items():
+        rows.write.parquet(table_path(f"{out}/quarantine", name))
+    return storage.probes_with_servers(read_tables(spark, out))
+
+
 def run_load_probe_store(spark, tables_dir, out_dir=None):
     """Validate and rewrite the four tables as a typed set; return the row counts."""
     configure_session(spark)

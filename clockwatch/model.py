@@ -126,12 +126,32 @@ EXPECTED_SERVERS_SCHEMA = StructType(
     ]
 )
 
+# Logs kept beside the stored tables.
+DELETED_ADDRESSES_SCHEMA = StructType(
+    [
+        StructField("server_address_id", LongType(), False),
+        StructField("server_id", LongType(), False),
+        StructField("owner_id", StringType(), False),
+        StructField("dns_name", StringType(), False),
+        StructField("address", StringType(), False),
+    ]
+)
+
+PROBE_KEYS_SCHEMA = StructType(
+    [
+        StructField("probe_attempt_id", LongType(), False),
+        StructField("probe_key", LongType(), True),
+    ]
+)
+
 INPUT_SCHEMAS = {
     "probe_reports": PROBE_REPORTS_SCHEMA,
     "registration_requests": REGISTRATION_REQUESTS_SCHEMA,
     "dns_records": DNS_RECORDS_SCHEMA,
     "delete_requests": DELETE_REQUESTS_SCHEMA,
     "expected_servers": EXPECTED_SERVERS_SCHEMA,
+    "deleted_addresses": DELETED_ADDRESSES_SCHEMA,
+    "probe_keys": PROBE_KEYS_SCHEMA,
 }
 
 

@@ -162,3 +162,36 @@ def owner_daily_health(t: Tables) -> DataFrame:
         (F.col("n_unanswered") / F.col("n_probes")).alias("unanswered_share"),
         F.col("p50").cast("double").alias("p50_round_trip_us"),
     )
+
+
+def site_clock_disagreement(t: Tables) -> DataFrame:
+    """Per address and hour measured by several sites, how far apart their median offsets are.
+
+    A bad server clock shifts all sites alike; a bad path or site clock stands
+    out.  The exact median counts equal values per task before the shuffle, and
+    its groups are one site's probes of one address in one hour.  Ties between
+    sites go to the first code.
+    """
+    hour = F.date_trunc("hour", "time_request_sent").alias("hour")
+    measured = join_dimension(
+        _answered(t.probes).where("utc_offset_us IS NOT NULL").select(
+            "server_address_id", "probe_site_id", hour, "utc_offset_us"
+        ),
+        t.sites, "probe_site_id",
+    )
+    by_site = measured.groupBy("server_address_id", "hour", F.col("site_location_id").alias("site")).agg(
+        F.median("utc_offset_us").alias("offset"), F.count(F.lit(1)).alias("n")
+    )
+    by_hour = by_site.groupBy("server_address_id", "hour").agg(
+        F.count(F.lit(1)).alias("n_sites"), F.sum("n").alias("n_probes"),
+        F.min(F.struct("offset", "site")).alias("low"),
+        F.min(F.struct((-F.col("offset")).alias("negated"), "site", "offset")).alias("high"),
+    ).where("n_sites > 1")
+    return join_dimension(
+        by_hour, t.addresses.select("server_address_id", "address"), "server_address_id"
+    ).select(
+        "server_address_id", "address", "hour", "n_sites", "n_probes",
+        F.col("low.site").alias("lowest_site"), F.col("low.offset").alias("lowest_offset_us"),
+        F.col("high.site").alias("highest_site"), F.col("high.offset").alias("highest_offset_us"),
+        (F.col("high.offset") - F.col("low.offset")).alias("spread_us"),
+    )

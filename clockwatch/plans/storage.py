@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clockwatch.functions.ids import uuid_text
 from clockwatch.model import PROBES, PROBE_COLUMNS, STORED_TABLES, Tables
+from clockwatch.operators.joins import join_dimension
 from clockwatch.plans import quality, views
 from clockwatch.sources.tables import (
     read_tables,
@@ -162,3 +163,11 @@ def view_counts(spark: SparkSession, names: list[str], probe_history: DataFrame)
         df = probe_history if name == "probe_history" else spark.table(name)
         rows.append((name, df.count()))
     return spark.createDataFrame(rows, "view_name string, n_rows bigint")
+
+
+def probes_with_servers(t: Tables) -> DataFrame:
+    """Every probe with its server's owner, name and address, null where these no longer exist."""
+    dim = t.addresses.join(t.servers, "server_id").select("server_address_id", "owner_id", "dns_name", "address")
+    return join_dimension(t.probes, dim, "server_address_id", "left", bound=t.addresses).select(
+        *PROBE_COLUMNS, "owner_id", "dns_name", "address"
+    )

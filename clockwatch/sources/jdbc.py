@@ -2,10 +2,9 @@
 
 The probe table is read in parallel: Spark splits the id range
 ``[min, max]`` of ``probe_attempt_id`` into ``num_partitions`` ranges, one
-query each.  Dimensions are read in one query.  Column types are the
-declared ones; a source that stores addresses, owners or durations in
-other types (inet, uuid, interval) should expose them through a view that
-casts to text and microseconds.
+query each.  Dimensions are read in one query.  ``read_jdbc`` is for tables
+written by ``write_jdbc``; ``read_source_jdbc`` reads the monitoring service's own
+database, whose names and types ``clockwatch.sources.database`` converts.
 """
 
 from __future__ import annotations
@@ -30,25 +29,19 @@ def _typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*out)
 
 
-def read_jdbc(
+def read_source_jdbc(
     spark: SparkSession, url: str, properties: dict[str, str], num_partitions: int = 64
-) -> Tables:
-    """The four tables from a database; probes read in ``num_partitions`` id ranges."""
+) -> dict[str, DataFrame]:
+    """The four tables by name with the database's own columns; probes read in ``num_partitions`` id ranges."""
     configure_session(spark)
-
-    def table(name: str) -> DataFrame:
-        return spark.read.jdbc(url, name, properties=properties)
-
-    bounds = spark.read.jdbc(
+    sources = {name: spark.read.jdbc(url, name, properties=properties) for name in SCHEMAS}
+    lo, hi = spark.read.jdbc(
         url,
         f'(SELECT MIN("probe_attempt_id") AS lo, MAX("probe_attempt_id") AS hi FROM {PROBES}) b',
         properties=properties,
-    ).first()
-    lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
-    if lo is None:
-        probes = table(PROBES)
-    else:
-        probes = spark.read.jdbc(
+    ).first() or (None, None)
+    if lo is not None:
+        sources[PROBES] = spark.read.jdbc(
             url,
             PROBES,
             column="probe_attempt_id",
@@ -57,12 +50,15 @@ def read_jdbc(
             numPartitions=num_partitions,
             properties=properties,
         )
-    return Tables(
-        servers=_typed(table(SERVERS), SERVERS),
-        addresses=_typed(table(ADDRESSES), ADDRESSES),
-        sites=_typed(table(SITES), SITES),
-        probes=_typed(probes, PROBES),
-    )
+    return sources
+
+
+def read_jdbc(
+    spark: SparkSession, url: str, properties: dict[str, str], num_partitions: int = 64
+) -> Tables:
+    """The four tables, written by ``write_jdbc``, with their stored types."""
+    sources = read_source_jdbc(spark, url, properties, num_partitions)
+    return Tables(*(_typed(sources[name], name) for name in (SERVERS, ADDRESSES, SITES, PROBES)))
 
 
 def write_jdbc(

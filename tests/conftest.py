@@ -20,6 +20,8 @@ TABLES = [
     "dns_records",
     "delete_requests",
     "expected_servers",
+    "deleted_addresses",
+    "probe_keys",
 ]
 
 
