@@ -27,7 +27,12 @@ ORDER = 3
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 20
 TRAINING_PARTS = 8
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTERS = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs for numbers such as ½ or Ⅷ are none."""
+    return any(any(map(str.isalpha, run[0])) for run in WORD_CHARACTERS.finditer(text))
 
 
 def packed_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +164,7 @@ def add_language(
         for part in slices_by_size(texts, SLICE_BYTES) if names else [texts]:
             bits = total_bits(part, models.value) if names else None
             for i, text in enumerate(part):
-                if not names or not LETTER.search(text.decode("utf-8", "replace")):
+                if not names or not has_letter(text.decode("utf-8", "replace")):
                     out.append((UNDETERMINED, 0.0, None))
                     continue
                 best = int(bits[i].argmin())

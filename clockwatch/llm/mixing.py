@@ -153,19 +153,17 @@ def mixed_documents(
     """The mix itself: the rows of ``docs`` once for each pass that takes them.
 
     A document taken in part keeps its first words, with the white space before
-    each.  Rows with equal ids are taken alike.  Documents without words and
-    those with a null id are not part of a mix.
+    each.  Rows are told apart by id, source and text, so a null or shared id
+    does no harm; rows equal in all three are taken alike.  Documents without
+    words are not part of a mix.
     """
-    passes = mix(docs, id_col, text_col, source_col, seed).groupBy(F.col(id_col).alias("id")).agg(
-        F.max("size").alias("size"), F.array(F.max("taken_first"), F.max("taken_again")).alias("passes")
-    )
     # Rows travel as one column, so their names can't meet those used here.
-    taken = (
-        docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-        .join(passes, "id")
-        .select("row", "size", F.explode("passes").alias("words"))
-        .where("words > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, source_col, text_col).alias("id"))
+    sized = rows.select("id", F.col("row")[text_col].alias("text"), F.col("row")[source_col].alias("source"))
+    passes = mix(sized, "id", "text", "source", seed).groupBy("id").agg(
+        F.max("size").alias("size"), F.array(F.max("taken_first"), F.max("taken_again")).alias("passes")
     )
+    taken = rows.join(passes, "id").select("row", "size", F.explode("passes").alias("words")).where("words > 0")
     text = F.col("row")[text_col]
     words = F.regexp_extract_all(text, F.lit(f"[\\x20\\x09-\\x0D]*{WORD_PATTERN}"), F.lit(0))
     start = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), "")

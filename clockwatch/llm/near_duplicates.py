@@ -194,6 +194,21 @@ def groups(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def grouped_fingerprints(
+    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id`` and ``fingerprint``, and each fingerprint's ``root``, the name of its group."""
+    checkpoint_dir(docs.sparkSession)
+    hashed = docs.select(
+        F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fingerprint")
+    ).checkpoint()
+    distinct = hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
+    found = groups(links(distinct, radius))
+    return hashed, distinct.join(found, distinct["fingerprint"] == found["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2
 ) -> DataFrame:
@@ -203,15 +218,7 @@ def near_duplicate_groups(
     is alone.  Null texts count as empty; texts without words have fingerprint
     zero and are linked like any other.  Null ids never name a group.
     """
-    checkpoint_dir(docs.sparkSession)
-    hashed = docs.select(
-        F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fingerprint")
-    ).checkpoint()
-    distinct = hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
-    found = groups(links(distinct, radius))
-    rooted = distinct.join(found, distinct["fingerprint"] == found["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    hashed, rooted = grouped_fingerprints(docs, id_col, text_col, shingle_words, radius)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return hashed.join(rooted.select("fingerprint", "root").join(named, "root"), "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -221,19 +228,27 @@ def near_duplicate_groups(
 def representatives(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2
 ) -> DataFrame:
-    """The rows of ``docs`` with one document of each group: the one with the smallest id.
+    """The rows of ``docs`` with one document of each group: the one with the smallest id, null last.
 
-    Of repeated rows with that id one stays.  Rows with a null id stay only if
-    no other id is in their group, one for each fingerprint.
+    Unrelated texts that share an id are told apart and both stay.  Of repeated
+    rows one stays.
     """
-    found = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
-    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(
-        F.col(id_col).alias("first_id")
-    ).agg((F.count(F.lit(1)) > 1).alias("repeated")).checkpoint()
+    hashed, rooted = grouped_fingerprints(docs, id_col, text_col, shingle_words, radius)
+    first = rooted.groupBy("root").agg(
+        F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint")).alias("first")
+    ).select("first.first_id", F.col("first.fingerprint").alias("first_fingerprint")).checkpoint()
+    shared = hashed.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("shared")).where("shared OR id IS NULL")
+    wanted = first.select("first_id").distinct().join(
+        shared.select(F.col("id").alias("shared_id"), F.lit(True).alias("shared")),
+        F.col("first_id").eqNullSafe(F.col("shared_id")), "left",
+    ).select("first_id", F.coalesce("shared", F.lit(False)).alias("shared"))
     # Rows travel as one column, so their names can't meet those used here.
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    kept = rows.join(first, rows["id"].eqNullSafe(first["first_id"])).select("row", "id", "repeated")
-    again = kept.where("repeated").withColumn("fingerprint", F.when(
-        F.col("id").isNull(), fingerprints(F.col("row")[text_col], shingle_words)
-    )).dropDuplicates(["id", "fingerprint"])
-    return kept.where("NOT repeated").select("row").unionByName(again.select("row")).select("row.*")
+    kept = rows.join(wanted, F.col("id").eqNullSafe(F.col("first_id"))).select("row", "id", "shared")
+    # Only where rows share an id does the text have to be looked at again.
+    told_apart = kept.where("shared").withColumn(
+        "fingerprint", fingerprints(F.col("row")[text_col], shingle_words)
+    ).join(
+        first, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("fingerprint") == F.col("first_fingerprint")), "left_semi"
+    ).dropDuplicates(["id", "fingerprint"])
+    return kept.where("NOT shared").select("row").unionByName(told_apart.select("row")).select("row.*")

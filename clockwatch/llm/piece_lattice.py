@@ -1,91 +1,125 @@
 """SentencePiece encoding and decoding as joins.
 
-The distinct words of a table are encoded once each.  Every substring of a
-word that is at most as long as the longest piece is looked up in the piece
-table by an equi-join.  The matches are the edges of the word's lattice;
-grouped by word and ordered by where they end, they are folded by a
-higher-order function that keeps the best path to each position (Viterbi).
-
-Documents are dealt into chunks of neighbouring ids.  A chunk meets the ids of
-its own distinct words, so no task or broadcast holds the whole dictionary.
+Documents are dealt into chunks of neighbouring ids, and the distinct words of
+a chunk are encoded once.  Every substring of a word that is at most as long
+as the longest piece is looked up in the piece table by an equi-join.  The
+matches are the edges of the word's lattice; grouped by word and ordered by
+where they end, they are folded by a higher-order function that keeps the best
+path to each position (Viterbi).
+
+Texts and distinct words are shuffled once each, by chunk.  Edges and ids then
+stay in the task that has their chunk, so no task or broadcast holds the whole
+dictionary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from clockwatch.llm.pieces import Pieces, pretokens
+from clockwatch.llm.pieces import Pieces
 
-CHUNK_IDS = 4096
+CHUNK_IDS = 8192
+# Words are cut where no piece reaches across: at spaces, and between letters and other characters.
+WORD_PATTERN = r" *[\p{L}\p{M}]+| *[^\p{L}\p{M} \n]+| +|\n"
+WORD = regex.compile(WORD_PATTERN)
+# Long words are cut into overlapping parts of this length to find their substrings.
+PART_LENGTH = 256
+NAME_LENGTH = 64
+WORDS_AT_ONCE = 1_000_000
 UNKNOWN = -1
 
 
+def packed(piece_id: int) -> bytes:
+    """An id as four little-endian bytes; a path is a string of them."""
+    return piece_id.to_bytes(4, "little", signed=True)
+
+
 def piece_table(spark, pieces: Pieces) -> DataFrame:
     """The piece table as a DataFrame; its size is the vocabulary's."""
+    for piece in pieces.ids:
+        if WORD.fullmatch(piece) is None:
+            raise ValueError(f"piece {piece!r} reaches over two words")
     return spark.createDataFrame(
-        [(text, i, pieces.scores[text]) for text, i in pieces.ids.items()],
-        "piece string, piece_id int, score double",
+        [(text, packed(i), pieces.scores[text]) for text, i in pieces.ids.items()],
+        "piece string, id binary, score double",
     )
 
 
-def best_path(steps: Column, longest: int) -> Column:
-    """Fold the lattice: the ids of the best path, ``UNKNOWN`` for a character without a piece.
+def best_path(edges: Column, longest: int) -> Column:
+    """Fold the lattice: the packed ids of the best path, ``UNKNOWN`` for a character without a piece.
 
-    ``steps`` has one element per position, in order, with the ``edges`` that
-    end there.  Only the last ``longest`` positions can be extended, so the
-    state holds no more.  On equal scores the longer last piece wins.
+    ``edges`` are in the order of their ends, longer ones first, so that on equal
+    scores the longer last piece wins.  The state has the best path to the
+    present end, and those to the ends before that an edge can still start from.
     """
 
-    def extended(state: Column, step: Column) -> Column:
-        reached = F.transform(step.edges, lambda edge: F.struct(
-            (F.element_at(state.scores, -edge.length) + edge.score).alias("score"),
-            edge.length.alias("length"), edge.piece_id.alias("piece_id"),
-        ))
-
-        def added(best: Column) -> Column:
-            path = F.concat(F.element_at(state.paths, -best.length), F.array(best.piece_id))
-            return F.struct(
-                last(F.concat(state.scores, F.array(best.score))).alias("scores"),
-                last(F.concat(state.paths, F.array(path))).alias("paths"),
-            )
-
-        # A one-element array names the best edge, so that it is found once.
-        return F.get(F.transform(F.array(F.array_max(reached)), added), 0)
-
-    def last(window: Column) -> Column:
-        return F.when(F.size(window) > longest, F.slice(window, 2, longest)).otherwise(window)
-
+    def extended(state: Column, edge: Column) -> Column:
+        ahead = edge.end > state.end
+        recent = F.when(F.size(state.before) < 2 * longest, state.before).otherwise(
+            F.slice(state.before, -longest, longest)
+        )
+        before = F.when(ahead, F.concat(recent, F.array(F.struct(
+            state.score.alias("score"), state.path.alias("path")
+        )))).otherwise(state.before)
+
+        def chosen(before: Column) -> Column:
+            start = F.element_at(before, edge.backwards)
+            score = start.score + edge.score
+            return F.when(ahead | (score > state.score), F.struct(
+                edge.end.alias("end"), score.alias("score"), F.concat(start.path, edge.id).alias("path"),
+                before.alias("before"),
+            )).otherwise(F.struct(
+                state.end.alias("end"), state.score.alias("score"), state.path.alias("path"), before.alias("before")
+            ))
+
+        # A one-element array names the paths before, so that they are made once.
+        return F.get(F.transform(F.array(before), chosen), 0)
+
+    nothing = F.lit(b"")
     start = F.struct(
-        F.array(F.lit(0.0)).alias("scores"), F.array(F.array().cast("array<int>")).alias("paths")
+        F.lit(0).alias("end"), F.lit(0.0).alias("score"), nothing.alias("path"),
+        F.array().cast("array<struct<score:double,path:binary>>").alias("before"),
     )
-    return F.aggregate(steps, start, extended, lambda state: F.element_at(state.paths, -1))
+    return F.aggregate(edges, start, extended, lambda state: state.path)
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``piece_ids`` to distinct, non-empty words (column ``word``)."""
-    longest = pieces.longest
-    ends = F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("position")
-    lengths = F.explode(F.sequence(F.lit(1), F.least(F.col("position"), F.lit(longest)))).alias("length")
-    part = F.substring("word", F.col("position") - F.col("length") + 1, F.col("length"))
-    substrings = words.select("word", ends).select("word", "position", lengths).withColumn("piece", part)
+    """The packed ``ids`` of distinct, non-empty words (columns ``_chunk`` and ``word``), by ``_chunk`` and ``name``.
+
+    A long word is named by its digest, so that its edges don't each carry it.
+    """
+    name = F.when(F.char_length("word") <= NAME_LENGTH, F.col("word")).otherwise(F.sha2("word", 256)).alias("name")
+    part_start = F.explode(F.sequence(F.lit(0), F.char_length("word") - 1, F.lit(PART_LENGTH))).alias("start")
+    parts = words.select("_chunk", name, "word", part_start).select(
+        "_chunk", "name", "start",
+        F.substring("word", F.col("start") + 1, F.lit(PART_LENGTH + pieces.longest - 1)).alias("part"),
+    )
+    place = F.explode(F.sequence(F.lit(1), F.least(F.char_length("part"), F.lit(PART_LENGTH)))).alias("place")
+    length = F.explode(F.sequence(
+        F.lit(1), F.least(F.char_length("part") - F.col("place") + 1, F.lit(pieces.longest))
+    )).alias("length")
+    substrings = parts.select("*", place).select("*", length).select(
+        "_chunk", "name", (F.col("start") + F.col("place") + F.col("length") - 1).alias("end"),
+        (-F.col("length")).alias("backwards"), F.substring("part", F.col("place"), F.col("length")).alias("piece"),
+    )
     edges = substrings.join(F.broadcast(piece_table(words.sparkSession, pieces)), "piece", "left").where(
-        "piece_id IS NOT NULL OR length = 1"
+        "id IS NOT NULL OR backwards = -1"
+    )
+    edge = F.struct(
+        "end", "backwards", F.coalesce("id", F.lit(packed(UNKNOWN))).alias("id"),
+        F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
     )
-    steps = edges.groupBy("word", "position").agg(
-        F.collect_list(F.struct(
-            "length", F.coalesce("piece_id", F.lit(UNKNOWN)).alias("piece_id"),
-            F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
-        )).alias("edges")
+    return edges.groupBy("_chunk", "name").agg(F.array_sort(F.collect_list(edge)).alias("edges")).select(
+        "_chunk", "name", best_path(F.col("edges"), pieces.longest).alias("ids")
     )
-    return steps.groupBy("word").agg(
-        F.array_sort(F.collect_list(F.struct("position", "edges"))).alias("steps")
-    ).select("word", best_path(F.col("steps"), longest).alias("piece_ids"))
 
 
 def encode(
@@ -94,60 +128,69 @@ def encode(
     """Add the piece ids of each text; null and empty texts have none.
 
     All columns and rows are kept, repeated ones too.  ``id_col`` is an integer
-    that only serves to keep neighbouring rows together.  A column already
-    named ``result_col`` is replaced.
+    that only serves to keep neighbouring rows together; rows without one are
+    dealt by their text.  A column already named ``result_col`` is replaced.
     """
     docs = docs.drop(result_col)
     schema = StructType([*docs.schema.fields, StructField(result_col, ArrayType(IntegerType()))])
-    chunk = F.coalesce(F.floor(F.col(id_col) / CHUNK_IDS), F.lit(-1))
-    byte_ids = pieces.byte_ids
+    by_text = -1 - F.pmod(F.xxhash64(text_col), F.lit(1 << 20))
+    chunk = F.coalesce(F.floor(F.col(id_col) / CHUNK_IDS), by_text).cast("bigint")
+    dealt = docs.withColumn("_chunk", chunk)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of each chunk, once per chunk while its texts follow each other."""
         number, words = None, set()
         for batch in batches:
-            for chunk_of_text, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                if chunk_of_text != number:
-                    if words:
-                        yield pa.RecordBatch.from_pydict({"chunk": [number] * len(words), "word": list(words)})
-                    number, words = chunk_of_text, set()
-                words.update(pretokens(text or ""))
-        if words:
-            yield pa.RecordBatch.from_pydict({"chunk": [number] * len(words), "word": list(words)})
-
-    uses = docs.select(chunk.alias("chunk"), F.col(text_col).alias("text")).mapInArrow(
-        distinct_words, "chunk bigint, word string"
-    ).groupBy("word").agg(F.collect_set("chunk").alias("chunks"))
-    encoded = encode_words(uses.select("word"), pieces)
-    dictionary = uses.join(encoded, "word").select(F.explode("chunks").alias("_chunk"), "word", "piece_ids")
-
-    def joined(_key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
-        known = {}
-        for word, ids in zip(words["word"].to_pylist(), words["piece_ids"].to_pylist()):
-            if UNKNOWN in ids:
-                ids = spelled(word, ids)
-            known[word] = np.array(ids, np.int32).tobytes()
-        flat = [b"".join(map(known.__getitem__, pretokens(text or ""))) for text in texts[text_col].to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in flat])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(flat), np.int32)))
-        return texts.drop_columns(["_chunk"]).append_column(result_col, lists)
-
-    lengths = {i: len(text) for text, i in pieces.ids.items()}
+            for here, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist()):
+                if here != number or len(words) > WORDS_AT_ONCE:
+                    yield pa.RecordBatch.from_pydict({"_chunk": [number] * len(words), "word": list(words)}, of_words)
+                    number, words = here, set()
+                words.update(WORD.findall(" " + text) if text else ())
+        yield pa.RecordBatch.from_pydict({"_chunk": [number] * len(words), "word": list(words)}, of_words)
+
+    of_words = pa.schema([("_chunk", pa.int64()), ("word", pa.string())])
+    words = dealt.select("_chunk", F.col(text_col).alias("text")).mapInArrow(distinct_words, "_chunk bigint, word string")
+    # A column of its own tells the two sides apart, although both come from the same texts.
+    dictionary = encode_words(words.repartition("_chunk").distinct(), pieces).select(
+        F.col("_chunk").alias("_words_of"), "name", "ids"
+    )
+    byte_ids, lengths = pieces.byte_ids, {i: len(text) for text, i in pieces.ids.items()}
+    unknown = packed(UNKNOWN)
 
-    def spelled(word: str, ids: list[int]) -> list[int]:
+    def spelled(word: str, ids: bytes) -> bytes:
         """Replace each unknown character by its byte pieces."""
         out, at = [], 0
-        for i in ids:
+        for i in np.frombuffer(ids, "<i4").tolist():
             if i == UNKNOWN:
                 out += [byte_ids[value] for value in word[at].encode()]
                 at += 1
             else:
                 out.append(i)
                 at += lengths[i]
-        return out
+        return np.array(out, "<i4").tobytes()
 
-    return docs.withColumn("_chunk", chunk).groupBy("_chunk").cogroup(dictionary.groupBy("_chunk")).applyInArrow(
-        joined, schema
-    )
+    class Encoded(dict):
+        """Ids by word, made from those by name when a word first occurs."""
+
+        def __init__(self, words: pa.Table) -> None:
+            self.named = dict(zip(words["name"].to_pylist(), words["ids"].to_pylist()))
+
+        def __missing__(self, word: str) -> bytes:
+            ids = self.named[word if len(word) <= NAME_LENGTH else sha256(word.encode()).hexdigest()]
+            self[word] = ids = spelled(word, ids) if unknown in ids else ids
+            return ids
+
+    def joined(_key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
+        known = Encoded(words)
+        flat = [
+            b"".join(map(known.__getitem__, WORD.findall(" " + text))) if text else b""
+            for text in texts[text_col].to_pylist()
+        ]
+        offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in flat])]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(flat), np.int32)))
+        return texts.drop_columns(["_chunk"]).append_column(result_col, lists)
+
+    return dealt.groupBy("_chunk").cogroup(dictionary.groupBy("_words_of")).applyInArrow(joined, schema)
 
 
 def decode(df: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", result_col: str = "decoded") -> DataFrame:

@@ -115,12 +115,18 @@ class WordEncoder:
         ends = (np.searchsorted(places, np.arange(len(words)), side="right") * width).tolist()
         self.known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends))))
 
+    def _ends_in_letter(self, stem: str) -> bool:
+        """Whether the tokenizer sees a letter last; lower-casing can leave a mark there, as in ``İ``."""
+        if stem.isascii() or self.tokenizer.normalizer is None:
+            return stem[-1:].isalpha()
+        return self.tokenizer.normalizer.normalize_str(stem[-1:])[-1:].isalpha()
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words; one that ends in a full stop or comma reuses its letters."""
         known, stems = self.known, {}
         for word in words:
             stem = word.lower() if word.isascii() else word
-            if stem[-1:] in self.marks and stem[-2:-1].isalpha():
+            if stem[-1:] in self.marks and self._ends_in_letter(stem[:-1]):
                 stems[word] = stem[:-1], self.marks[stem[-1]]
             else:
                 stems[word] = stem, b""
@@ -209,7 +215,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"]).decode()
+                places = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"])
+                ends = np.array([*map(places.select, range(places.size))], np.int64)
                 ids = np.frombuffer(row["token_ids"], f"<u{row['id_bytes']}").astype("<u4").tobytes()
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_arrays([

@@ -298,3 +298,36 @@ def test_digest_of_read_turns(spark):
     row = jobs.chat_digests(turns).first()
     assert row.turns_sha256 == hashlib.sha256(b"user\nhi\nassistant\nyo\n").hexdigest() and row.loss_chars == 2
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_rows_that_share_an_id_all_take_part(spark):
+    """Null and equal ids, in the mix and among the representatives."""
+    texts = ["one two three four five six", "a completely different remark about sheep and taxes", "words " * 40]
+    for ids in ([None, None, None], [7, 7, 7], [7, None, 7]):
+        docs = spark.createDataFrame([(i, text, "s") for i, text in zip(ids, texts)], "doc_id long, text string, source string")
+        assert {r.text for r in near_duplicates.representatives(docs.union(docs)).collect()} == set(texts)
+        assert near_duplicates.representatives(docs.union(docs)).count() == 3
+        taken = sum(len(r.text.split()) for r in mixing.mixed_documents(docs).collect())
+        assert abs(taken - 1.5 * sum(len(text.split()) for text in texts)) <= mixing.BLOCK_WORDS
+
+
+def test_number_signs_are_no_letters():
+    assert [language_id.has_letter(text) for text in ("½ ² ① Ⅷ 12", "1ª", "Ⅷb", "日", "")] == [False, True, True, True, False]
+
+
+def test_token_ids_of_words_that_end_in_a_mark():
+    file = jobs.tokenizer_file(jobs.WORD_TOKENIZER)
+    encoder, tokenizer = token_files.WordEncoder(file, 1), Tokenizer.from_file(file)
+    rng = random.Random(6)
+    texts = ["TÜRKİYE CUMHURİYETİ.", "EĞİTİMİ, ve", "İ.", "naïve, é."]
+    texts += [" ".join("".join(rng.choice("aİé́ßŉ.,Ω1") for _ in range(rng.randrange(1, 7))) for _ in range(9)) for _ in range(500)]
+    for text in texts:
+        want = tokenizer.encode(text, add_special_tokens=False).ids + [1]
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want, text
+
+
+def test_long_words_are_encoded_whole(spark, pieces):
+    texts = ["a" * 100_000 + "日", "日本語" * 9_000, "ab" * 31 + "a", "x" * 64, None]
+    docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    back = piece_lattice.decode(piece_lattice.encode(docs, pieces), pieces).collect()
+    assert sorted(map(str, texts[:-1])) == sorted(r.decoded for r in back if r.text) and len(back) == 5
