@@ -21,21 +21,33 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
+def _beside_text(docs: DataFrame) -> DataFrame:
+    """Rows as one column beside their text, so that a result column can't replace one of theirs."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters or with no likely language; languages come from the labels."""
+    """Drop texts without letters or with no likely language; languages come from the labels.
+
+    Null and empty texts go.  Repeated rows are judged alike.  Without any
+    labelled text there is nothing to judge by, and all documents stay.
+    """
     trees = language_id.train(docs, "text", "lang")
-    found = language_id.add_language(docs, trees, result_col="_language")
-    known = (F.col("_language.language") != language_id.UNDETERMINED) & (
-        F.col("_language.probability") >= LEAST_PROBABILITY
+    if not trees:
+        return docs
+    found = language_id.add_language(_beside_text(docs), trees)
+    known = (F.col("language.language") != language_id.UNDETERMINED) & (
+        F.col("language.probability") >= LEAST_PROBABILITY
     )
-    return found.where(known).select(docs.columns)
+    return found.where(known).select("row.*")
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop bad lines, and documents that are short, repetitive or lose too much text."""
-    judged = line_quality.add_line_quality(docs, result_col="_quality", with_text=True)
-    kept = judged.where(~jobs.fails_counts(F.col("_quality")) & F.col("_quality.kept"))
-    return _with_length(kept.withColumn("text", F.col("_quality.cleaned_text"))).select(docs.columns)
+    judged = line_quality.add_line_quality(_beside_text(docs), with_text=True)
+    kept = judged.where(~jobs.fails_counts(F.col("quality")) & F.col("quality.kept"))
+    cleaned = F.col("quality.cleaned_text").alias("text")
+    return _with_length(kept.select(*[cleaned if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
