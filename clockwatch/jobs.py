@@ -526,7 +526,7 @@ def stream_latest_probe_time(spark, source_dir, out_dir=None):
     out = output_dir(spark, "stream_latest_probe_time", out_dir)
     source = streams.read_probe_stream(spark, source_dir)
     _run_stream(lambda ck: streams.start_latest_probe_time(source, f"{out}/result", ck), out)
-    return spark.read.parquet(f"{out}/result")
+    return spark.read.schema(streams.LATEST_SCHEMA).parquet(f"{out}/result")
 
 
 def stream_unanswered_probes(spark, tables_dir, source_dir, out_dir=None):
@@ -535,7 +535,7 @@ def stream_unanswered_probes(spark, tables_dir, source_dir, out_dir=None):
     out = output_dir(spark, "stream_unanswered_probes", out_dir)
     source = streams.read_probe_stream(spark, source_dir)
     _run_stream(lambda ck: streams.start_unanswered_probes(source, t, f"{out}/result", ck), out)
-    return spark.read.parquet(f"{out}/result")
+    return spark.read.schema(streams.UNANSWERED_SCHEMA).parquet(f"{out}/result")
 
 
 def stream_most_recent_probes(spark, tables_dir, source_dir, out_dir=None, n=views.RECENT_PROBES):

@@ -54,9 +54,14 @@ def _first_entry(body: Column) -> tuple[Column, Column]:
 
 
 def _is_one_object(body: Column) -> Column:
-    """Whether the text is one JSON object and nothing else."""
+    """Whether the text is one JSON object and nothing else.
+
+    It must be the only element of an array, and what follows it in an object
+    must still be read; a closing bracket too many breaks the second.
+    """
     alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT)
-    return F.json_object_keys(body).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
+    after = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "body string, end int", _STRICT)["end"]
+    return F.json_object_keys(body).isNotNull() & F.coalesce((F.size(alone) == 1) & (after == 1), F.lit(False))
 
 
 def parse_registrations(requests: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings: UTC rendering, adaptive execution with skew handling,
-# and microsecond Parquet timestamps (INT96 carries no usable statistics).
+# microsecond Parquet timestamps (INT96 carries no usable statistics), and the
+# last value of a repeated key in JSON, as most parsers have it.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -4,8 +4,8 @@
   so late rows always count), its complete result written per micro-batch;
 * unanswered probes: a stream-static join to the registry dimensions,
   appended through the exactly-once file sink;
-* the newest probes: a top-n kept as versioned snapshots, each micro-batch
-  merging its own top-n with the previous snapshot;
+* the newest probes: a top-n table that each micro-batch replaces by the top-n
+  of itself and its own rows;
 * report ingest: each micro-batch is parsed like the batch job and written
   under its batch id, so a replayed batch overwrites its own output and
   attempt ids continue above everything committed before it.
@@ -69,6 +69,9 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # ------------------------------------------------------------ latest send time
 
 
+LATEST_SCHEMA = "probe_site_id int, latest_request_sent timestamp"
+
+
 def latest_probe_time_stream(probes: DataFrame) -> DataFrame:
     """Running latest send time per site id."""
     return probes.groupBy("probe_site_id").agg(F.max("time_request_sent").alias("latest_request_sent"))
@@ -89,6 +92,11 @@ def start_latest_probe_time(
 # ------------------------------------------------------------ unanswered probes
 
 
+UNANSWERED_SCHEMA = (
+    "server_owner string, probe_site string, dns_name string, address string, time_request_sent timestamp"
+)
+
+
 def unanswered_probes_stream(probes: DataFrame, t: Tables) -> DataFrame:
     """Unanswered probes joined to owner, site, name and address (unordered)."""
     return _joined(probes.where(is_unanswered()), t).select(
@@ -116,15 +124,19 @@ def start_unanswered_probes(
 # ------------------------------------------------------------ newest probes
 
 
-def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+TOP_SCHEMA = (
+    "probe_attempt_id bigint, time_request_sent timestamp, probe_site_id int, site_location_id string,"
+    " dns_name string, address string, utc_offset_us bigint, round_trip_us bigint, version bigint, slot int"
+)
+
+
+def _stored_top(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the stored table; no rows before the first one."""
     if not path_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path)
-    older = stored.where(F.col("version") < batch_id)
-    latest = older.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return older.where(F.col("version") == latest).drop("version")
+        return spark.createDataFrame([], TOP_SCHEMA)
+    stored = spark.read.schema(TOP_SCHEMA).parquet(path)
+    latest = stored.agg(F.max("version")).first()[0]
+    return stored.where(F.col("version").eqNullSafe(F.lit(latest)))
 
 
 def start_most_recent_probes(
@@ -135,11 +147,12 @@ def start_most_recent_probes(
     n: int = RECENT_PROBES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the ``n`` newest joined probes as a snapshot per micro-batch.
+    """Keep a table of the ``n`` newest joined probes current after every micro-batch.
 
-    Snapshot ``version = batch_id`` is the top n of the batch's own top n and
-    the previous snapshot, deduplicated by attempt id, so replaying a batch
-    rewrites the same snapshot.
+    Versions take turns in two slots: a batch writes over the version before the
+    last one, so a stop in the middle leaves a whole table, and no more than
+    two are kept.  Rows are told apart by attempt id, so replaying a batch
+    changes nothing.
     """
     order = [F.desc("time_request_sent"), F.desc("probe_attempt_id")]
     columns = ["probe_attempt_id", "time_request_sent", "probe_site_id", "site_location_id",
@@ -148,18 +161,15 @@ def start_most_recent_probes(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = batch.select(*columns).orderBy(*order).limit(n)
-        previous = _snapshot_before(spark, out_path, batch_id)
-        if previous is not None:
-            # At most n rows; held locally so the snapshot folder is not read while written.
-            kept = previous.select(*columns).collect()
-            if kept:
-                candidates = candidates.unionByName(spark.createDataFrame(kept, candidates.schema))
+        # At most n rows; held locally so the table is not read while it is written.
+        kept = _stored_top(spark, out_path).where(F.col("version") <= batch_id).select(*columns).collect()
+        candidates = candidates.unionByName(spark.createDataFrame(kept, candidates.schema))
         top = candidates.dropDuplicates(["probe_attempt_id"]).orderBy(*order).limit(n)
         (
-            top.withColumn("version", F.lit(batch_id))
+            top.withColumns({"version": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % 2)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
+            .partitionBy("slot")
             .parquet(out_path)
         )
 
@@ -168,11 +178,8 @@ def start_most_recent_probes(
 
 
 def current_most_recent_probes(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest snapshot in display columns and order."""
-    stored = spark.read.parquet(out_path)
-    latest = stored.agg(F.max("version")).first()[0]
-    top = stored.where(F.col("version") == latest)
-    return recent_probe_columns(top.orderBy(F.desc("time_request_sent"), F.desc("probe_attempt_id")))
+    """The stored table in display columns and order."""
+    return recent_probe_columns(_stored_top(spark, out_path).orderBy(F.desc("time_request_sent"), F.desc("probe_attempt_id")))
 
 
 # ------------------------------------------------------------ report ingest
@@ -215,7 +222,8 @@ def start_report_ingest(
         spark = batch.sparkSession
         after = stored_max
         if path_exists(spark, commits_path):
-            earlier = spark.read.parquet(commits_path).where(F.col("ingest_batch") < batch_id)
+            marks = spark.read.schema("high_water_mark bigint, ingest_batch int").parquet(commits_path)
+            earlier = marks.where(F.col("ingest_batch") < batch_id)
             after = max(after, earlier.agg(F.max("high_water_mark")).first()[0] or 0)
         accepted, rejected, hwm = ingest.ingest_probe_reports(t, batch, default_site, after=after)
         overwrite_batch(accepted, probes_path, ["ingest_batch", "probe_date"], batch_id)
@@ -229,4 +237,7 @@ def start_report_ingest(
 
 def ingested_probes(spark: SparkSession, store_root: str) -> DataFrame:
     """Probes written by the streaming ingest, in the store's columns."""
-    return spark.read.parquet(f"{store_root.rstrip('/')}/service_probes.parquet").select(*PROBE_COLUMNS)
+    path = f"{store_root.rstrip('/')}/service_probes.parquet"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PROBES_SCHEMA)
+    return spark.read.schema(PROBES_SCHEMA).parquet(path).select(*PROBE_COLUMNS)

@@ -38,6 +38,10 @@ def test_parse_registrations(spark):
         (10_007, None, '{"a": {}}'),
         (10_008, "ABCDEF00-0000-4000-8000-000000000000", '{"x": {"display_name": "caf\\u00e9"}}'),
     ]
+    extra += [(11_000 + i, "00000000-0000-4000-8000-000000000000", body) for i, body in enumerate([
+        '{"a": {}}]', '{"a": {}}] junk', '{"a": {}}, "b": {}', '{"a": {}}, {"b": {}}', '{"a": {}}}', '{"a": "{}"}',
+        '{"a": {"notes":"x"}, "b": {"c":1,"c":2}}', '{"a": {"notes":"x","notes":"y"}}', ' {"a": {}} ',
+    ])]
     requests = read_input(spark, data_dir("odd"), "registration_requests").unionByName(
         spark.createDataFrame(extra, "request_seq bigint, owner_id string, body string")
     )

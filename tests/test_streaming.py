@@ -59,3 +59,26 @@ def test_report_stream_equals_batch_ingest(spark, out_dir):
     assert len(ids) == len(set(ids)) and min(ids) > t.probes.agg(F.max("probe_attempt_id")).first()[0]
     quarantined = spark.read.parquet(os.path.join(out, "store", f"{ingest.QUARANTINE}.parquet"))
     assert quarantined.count() == rejected.count()
+
+
+def test_first_file_of_orphans_and_a_table_that_does_not_grow(spark, out_dir):
+    t = read_tables(spark, data_dir("sf0.001"))
+    orphans = t.probes.limit(5).withColumn("server_address_id", F.lit(-1).cast("bigint"))
+    source, out = os.path.join(out_dir, "in"), os.path.join(out_dir, "recent")
+    orphans.coalesce(1).write.mode("append").parquet(source)
+    assert rows_of(jobs.stream_most_recent_probes(spark, data_dir("sf0.001"), source, out)) == []
+    # Each run resumes from the checkpoint, with one more file that has arrived.
+    for part in range(3):
+        t.probes.where(F.col("probe_attempt_id") % 3 == part).coalesce(1).write.mode("append").parquet(source)
+        got = rows_of(jobs.stream_most_recent_probes(spark, data_dir("sf0.001"), source, out))
+    assert got == rows_of(views.most_recent_probes(t))
+    assert spark.read.parquet(f"{out}/result").select("version").distinct().count() == 2
+
+
+def test_stream_of_rejects(spark, out_dir):
+    reports = read_input(spark, data_dir("sf0.001"), "probe_reports").withColumn("address", F.lit("nowhere"))
+    source, out = os.path.join(out_dir, "reports"), os.path.join(out_dir, "ingest")
+    reports.coalesce(1).write.parquet(source)
+    assert jobs.stream_ingest_probe_reports(spark, data_dir("sf0.001"), source, out).count() == 0
+    quarantined = spark.read.parquet(os.path.join(out, "store", f"{ingest.QUARANTINE}.parquet"))
+    assert quarantined.count() == reports.count()
