@@ -7,13 +7,14 @@ matches are the edges of the word's lattice; grouped by word and ordered by
 where they end, they are folded by a higher-order function that keeps the best
 path to each position (Viterbi).
 
-Texts and distinct words are shuffled once each, by chunk.  Edges and ids then
-stay in the task that has their chunk, so no task or broadcast holds the whole
-dictionary.
+Distinct words are dealt to many tasks, and their edges stay in the task that has
+the word.  The ids then meet the chunk's texts, so no task or broadcast holds
+the whole dictionary.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -25,15 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from clockwatch.llm.pieces import Pieces
+from clockwatch.llm.scratch import written
 
-CHUNK_IDS = 8192
+CHUNK_IDS = 4096
 # Words are cut where no piece reaches across: at spaces, and between letters and other characters.
 WORD_PATTERN = r" *[\p{L}\p{M}]+| *[^\p{L}\p{M} \n]+| +|\n"
 WORD = regex.compile(WORD_PATTERN)
 # Long words are cut into overlapping parts of this length to find their substrings.
+DOCUMENTS_PER_TASK = 1000
 PART_LENGTH = 256
 NAME_LENGTH = 64
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 250_000
 UNKNOWN = -1
 
 
@@ -92,13 +95,13 @@ def best_path(edges: Column, longest: int) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """The packed ``ids`` of distinct, non-empty words (columns ``_chunk`` and ``word``), by ``_chunk`` and ``name``.
+    """The packed ``ids`` of distinct, non-empty words, by ``_chunk`` and ``name``.
 
-    A long word is named by its digest, so that its edges don't each carry it.
+    ``words`` has ``_chunk``, ``name`` and ``word``.  A long word is named by its
+    digest, so that its edges don't each carry it.
     """
-    name = F.when(F.char_length("word") <= NAME_LENGTH, F.col("word")).otherwise(F.sha2("word", 256)).alias("name")
     part_start = F.explode(F.sequence(F.lit(0), F.char_length("word") - 1, F.lit(PART_LENGTH))).alias("start")
-    parts = words.select("_chunk", name, "word", part_start).select(
+    parts = words.select("_chunk", "name", "word", part_start).select(
         "_chunk", "name", "start",
         F.substring("word", F.col("start") + 1, F.lit(PART_LENGTH + pieces.longest - 1)).alias("part"),
     )
@@ -138,22 +141,32 @@ def encode(
     dealt = docs.withColumn("_chunk", chunk)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each chunk, once per chunk while its texts follow each other."""
-        number, words = None, set()
+        """The words of each chunk, repeated only where a task has more than it may hold."""
+        found, size = defaultdict(set), 0
+
+        def flushed() -> Iterator[pa.RecordBatch]:
+            for number, words in found.items():
+                yield pa.RecordBatch.from_pydict({"_chunk": [number] * len(words), "word": list(words)}, of_words)
+
         for batch in batches:
-            for here, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist()):
-                if here != number or len(words) > WORDS_AT_ONCE:
-                    yield pa.RecordBatch.from_pydict({"_chunk": [number] * len(words), "word": list(words)}, of_words)
-                    number, words = here, set()
+            for number, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist()):
+                words = found[number]
+                size -= len(words)
                 words.update(WORD.findall(" " + text) if text else ())
-        yield pa.RecordBatch.from_pydict({"_chunk": [number] * len(words), "word": list(words)}, of_words)
+                size += len(words)
+                if size > WORDS_AT_ONCE:
+                    yield from flushed()
+                    found, size = defaultdict(set), 0
+        yield from flushed()
 
     of_words = pa.schema([("_chunk", pa.int64()), ("word", pa.string())])
     words = dealt.select("_chunk", F.col(text_col).alias("text")).mapInArrow(distinct_words, "_chunk bigint, word string")
-    # A column of its own tells the two sides apart, although both come from the same texts.
-    dictionary = encode_words(words.repartition("_chunk").distinct(), pieces).select(
-        F.col("_chunk").alias("_words_of"), "name", "ids"
-    )
+    # A word has some 25 edges, so a task gets few words, however small their shuffle is.
+    # Written first, so that sorting edges and joining texts don't share an executor's memory.
+    tasks = 1 + docs.count() // DOCUMENTS_PER_TASK
+    name = F.when(F.char_length("word") <= NAME_LENGTH, F.col("word")).otherwise(F.sha2("word", 256))
+    dealt_words = words.withColumn("name", name).repartition(tasks, "_chunk", "name").distinct()
+    dictionary = written(encode_words(dealt_words, pieces), "word-pieces")
     byte_ids, lengths = pieces.byte_ids, {i: len(text) for text, i in pieces.ids.items()}
     unknown = packed(UNKNOWN)
 
@@ -190,7 +203,7 @@ def encode(
         lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(flat), np.int32)))
         return texts.drop_columns(["_chunk"]).append_column(result_col, lists)
 
-    return dealt.groupBy("_chunk").cogroup(dictionary.groupBy("_words_of")).applyInArrow(joined, schema)
+    return dealt.groupBy("_chunk").cogroup(dictionary.groupBy("_chunk")).applyInArrow(joined, schema)
 
 
 def decode(df: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", result_col: str = "decoded") -> DataFrame:
