@@ -1,15 +1,14 @@
 """SentencePiece encoding and decoding as joins.
 
-Documents are dealt into chunks of neighbouring ids, and the distinct words of
-a chunk are encoded once.  Every substring of a word that is at most as long
-as the longest piece is looked up in the piece table by an equi-join.  The
-matches are the edges of the word's lattice; grouped by word and ordered by
-where they end, they are folded by a higher-order function that keeps the best
-path to each position (Viterbi).
-
-Distinct words are dealt to many tasks, and their edges stay in the task that has
-the word.  The ids then meet the chunk's texts, so no task or broadcast holds
-the whole dictionary.
+Every distinct word of the corpus is encoded once.  Each of its substrings that
+is at most as long as the longest piece is looked up in the piece table by an
+equi-join.  The matches are the edges of the word's lattice; grouped by word and
+ordered by where they end, they are folded by a higher-order function that keeps
+the best path to each position (Viterbi).
+
+Documents are dealt into chunks of neighbouring ids.  The ids found for a word go
+to the chunks that use it and meet their texts there, so no task or broadcast
+holds the whole dictionary.
 """
 
 from __future__ import annotations
@@ -28,12 +27,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from clockwatch.llm.pieces import Pieces
 from clockwatch.llm.scratch import written
 
-CHUNK_IDS = 4096
+# Larger chunks name fewer words for each text, but need more memory to join them.
+CHUNK_IDS = 8192
+# A word has some 20 edges, so a task gets few words, however small their shuffle is.
+DOCUMENTS_PER_TASK = 1000
+MOST_TASKS = 100_000
 # Words are cut where no piece reaches across: at spaces, and between letters and other characters.
 WORD_PATTERN = r" *[\p{L}\p{M}]+| *[^\p{L}\p{M} \n]+| +|\n"
 WORD = regex.compile(WORD_PATTERN)
 # Long words are cut into overlapping parts of this length to find their substrings.
-DOCUMENTS_PER_TASK = 1000
 PART_LENGTH = 256
 NAME_LENGTH = 64
 WORDS_AT_ONCE = 250_000
@@ -60,49 +62,40 @@ def best_path(edges: Column, longest: int) -> Column:
     """Fold the lattice: the packed ids of the best path, ``UNKNOWN`` for a character without a piece.
 
     ``edges`` are in the order of their ends, longer ones first, so that on equal
-    scores the longer last piece wins.  The state has the best path to the
-    present end, and those to the ends before that an edge can still start from.
+    scores the longer last piece wins.  The state has the best paths to the
+    present end and to those before it that an edge can still start from.
     """
 
     def extended(state: Column, edge: Column) -> Column:
         ahead = edge.end > state.end
-        recent = F.when(F.size(state.before) < 2 * longest, state.before).otherwise(
-            F.slice(state.before, -longest, longest)
+        start = F.element_at(state.best, F.when(ahead, edge.backwards).otherwise(edge.backwards - 1))
+        score = start.score + edge.score
+
+        def with_last(best: Column) -> Column:
+            path = F.struct(score.alias("score"), F.concat(start.path, edge.id).alias("path"))
+            return F.struct(edge.end.alias("end"), F.concat(best, F.array(path)).alias("best"))
+
+        recent = F.when(F.size(state.best) < 2 * longest, state.best).otherwise(F.slice(state.best, -longest, longest))
+        return (
+            F.when(ahead, with_last(recent))
+            .when(score > F.element_at(state.best, -1).score, with_last(F.slice(state.best, 1, F.size(state.best) - 1)))
+            .otherwise(state)
         )
-        before = F.when(ahead, F.concat(recent, F.array(F.struct(
-            state.score.alias("score"), state.path.alias("path")
-        )))).otherwise(state.before)
-
-        def chosen(before: Column) -> Column:
-            start = F.element_at(before, edge.backwards)
-            score = start.score + edge.score
-            return F.when(ahead | (score > state.score), F.struct(
-                edge.end.alias("end"), score.alias("score"), F.concat(start.path, edge.id).alias("path"),
-                before.alias("before"),
-            )).otherwise(F.struct(
-                state.end.alias("end"), state.score.alias("score"), state.path.alias("path"), before.alias("before")
-            ))
-
-        # A one-element array names the paths before, so that they are made once.
-        return F.get(F.transform(F.array(before), chosen), 0)
-
-    nothing = F.lit(b"")
-    start = F.struct(
-        F.lit(0).alias("end"), F.lit(0.0).alias("score"), nothing.alias("path"),
-        F.array().cast("array<struct<score:double,path:binary>>").alias("before"),
-    )
-    return F.aggregate(edges, start, extended, lambda state: state.path)
+
+    nothing = F.struct(F.lit(0.0).alias("score"), F.lit(b"").alias("path"))
+    start = F.struct(F.lit(0).alias("end"), F.array(nothing).alias("best"))
+    return F.aggregate(edges, start, extended, lambda state: F.element_at(state.best, -1).path)
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """The packed ``ids`` of distinct, non-empty words, by ``_chunk`` and ``name``.
+    """The packed ``ids`` of distinct, non-empty words, by ``name``.
 
-    ``words`` has ``_chunk``, ``name`` and ``word``.  A long word is named by its
-    digest, so that its edges don't each carry it.
+    ``words`` has ``name`` and ``word``.  A long word is named by its digest, so
+    that its edges don't each carry it.
     """
     part_start = F.explode(F.sequence(F.lit(0), F.char_length("word") - 1, F.lit(PART_LENGTH))).alias("start")
-    parts = words.select("_chunk", "name", "word", part_start).select(
-        "_chunk", "name", "start",
+    parts = words.select("name", "word", part_start).select(
+        "name", "start",
         F.substring("word", F.col("start") + 1, F.lit(PART_LENGTH + pieces.longest - 1)).alias("part"),
     )
     place = F.explode(F.sequence(F.lit(1), F.least(F.char_length("part"), F.lit(PART_LENGTH)))).alias("place")
@@ -110,7 +103,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.lit(1), F.least(F.char_length("part") - F.col("place") + 1, F.lit(pieces.longest))
     )).alias("length")
     substrings = parts.select("*", place).select("*", length).select(
-        "_chunk", "name", (F.col("start") + F.col("place") + F.col("length") - 1).alias("end"),
+        "name", (F.col("start") + F.col("place") + F.col("length") - 1).alias("end"),
         (-F.col("length")).alias("backwards"), F.substring("part", F.col("place"), F.col("length")).alias("piece"),
     )
     edges = substrings.join(F.broadcast(piece_table(words.sparkSession, pieces)), "piece", "left").where(
@@ -120,8 +113,8 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         "end", "backwards", F.coalesce("id", F.lit(packed(UNKNOWN))).alias("id"),
         F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
     )
-    return edges.groupBy("_chunk", "name").agg(F.array_sort(F.collect_list(edge)).alias("edges")).select(
-        "_chunk", "name", best_path(F.col("edges"), pieces.longest).alias("ids")
+    return edges.groupBy("name").agg(F.array_sort(F.collect_list(edge)).alias("edges")).select(
+        "name", best_path(F.col("edges"), pieces.longest).alias("ids")
     )
 
 
@@ -138,6 +131,7 @@ def encode(
     schema = StructType([*docs.schema.fields, StructField(result_col, ArrayType(IntegerType()))])
     by_text = -1 - F.pmod(F.xxhash64(text_col), F.lit(1 << 20))
     chunk = F.coalesce(F.floor(F.col(id_col) / CHUNK_IDS), by_text).cast("bigint")
+    tasks = min(1 + docs.count() // DOCUMENTS_PER_TASK, MOST_TASKS)
     dealt = docs.withColumn("_chunk", chunk)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +140,7 @@ def encode(
 
         def flushed() -> Iterator[pa.RecordBatch]:
             for number, words in found.items():
-                yield pa.RecordBatch.from_pydict({"_chunk": [number] * len(words), "word": list(words)}, of_words)
+                yield pa.RecordBatch.from_pydict({"_chunk": [number], "words": [list(words)]}, of_words)
 
         for batch in batches:
             for number, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist()):
@@ -159,14 +153,19 @@ def encode(
                     found, size = defaultdict(set), 0
         yield from flushed()
 
-    of_words = pa.schema([("_chunk", pa.int64()), ("word", pa.string())])
-    words = dealt.select("_chunk", F.col(text_col).alias("text")).mapInArrow(distinct_words, "_chunk bigint, word string")
-    # A word has some 25 edges, so a task gets few words, however small their shuffle is.
-    # Written first, so that sorting edges and joining texts don't share an executor's memory.
-    tasks = 1 + docs.count() // DOCUMENTS_PER_TASK
-    name = F.when(F.char_length("word") <= NAME_LENGTH, F.col("word")).otherwise(F.sha2("word", 256))
-    dealt_words = words.withColumn("name", name).repartition(tasks, "_chunk", "name").distinct()
-    dictionary = written(encode_words(dealt_words, pieces), "word-pieces")
+    of_words = pa.schema([("_chunk", pa.int64()), ("words", pa.list_(pa.string()))])
+    chunk_words = written(
+        dealt.select("_chunk", F.col(text_col).alias("text")).mapInArrow(distinct_words, "_chunk bigint, words array<string>"),
+        "chunk-words",
+    )
+    is_long = F.char_length("word") > NAME_LENGTH
+    uses = chunk_words.select("_chunk", F.explode("words").alias("word")).select(
+        "_chunk", F.when(is_long, F.sha2("word", 256)).otherwise(F.col("word")).alias("name"),
+        F.when(is_long, F.col("word")).alias("long_word"),
+    )
+    distinct = uses.select("name", "long_word").repartition(tasks, "name").distinct()
+    found = encode_words(distinct.select("name", F.coalesce("long_word", "name").alias("word")), pieces)
+    dictionary = uses.select("_chunk", "name").join(found, "name")
     byte_ids, lengths = pieces.byte_ids, {i: len(text) for text, i in pieces.ids.items()}
     unknown = packed(UNKNOWN)
 
