@@ -3,10 +3,11 @@
 Words fall into classes: each of the most frequent training words is a class
 of its own, the others share classes by their last bytes.  A latent state
 emits classes, and a class emits its words by their smoothed training counts.
-The states' parameters come from Baum-Welch over all training texts: every
-partition returns expected counts, which are summed and normalised, until the
-likelihood settles.  A text's likelihood is exact, by the scaled forward
-recursion over the whole text.
+The states' parameters first explain how often one class follows another in
+all training texts, which takes a single pass.  Baum-Welch over all training
+texts goes on from there: every partition returns expected counts, which are
+summed and normalised, until the likelihood settles.  A text's likelihood is
+exact, by the scaled forward recursion over the whole text.
 
 The log probability of a text splits in two.  The states only see classes,
 which any task can compute.  The words' counts are needed as a sum over the
@@ -21,7 +22,7 @@ text ends with an end token.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -43,8 +44,12 @@ SHARED_CLASSES = 1024
 SUFFIX_BYTES = 3
 STATES = 8
 SETTLED = 1e-4
+STEP = 1.9  # below 2, longer steps still lead to the same place
+NEXT_GROUPS = 512
+PAIRS_SETTLED = 1e-5
 TEXTS_AT_ONCE = 1000
-TOKENS_AT_ONCE = 1 << 19
+TRAINED_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 17
 SMOOTHING = 0.5
 
 TEXT_SCHEMA = (
@@ -100,6 +105,40 @@ class States:
         emits = counts.emits + SMOOTHING * len(class_share) * class_share[:, None]
         return cls(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
+    @classmethod
+    def from_pairs(cls, pairs: np.ndarray, class_share: np.ndarray) -> States:
+        """States fitted to how often a class is followed by a class of each group (see ``count_pairs``).
+
+        This is Baum-Welch for texts of two words, whose sums over all pairs
+        are products of small matrices.
+        """
+        states, groups = cls.first_guess(class_share), next_group(np.arange(len(class_share)))
+        cells, before, ratio = np.flatnonzero(pairs), -np.inf, np.zeros_like(pairs)
+        seen, first = pairs.ravel()[cells], states.start
+        while len(cells):
+            emits = np.zeros((NEXT_GROUPS, STATES))
+            np.add.at(emits, groups, states.emits)
+            left, right = states.emits * first, emits @ states.moves.T
+            expected = (left @ right.T).ravel()[cells]
+            ratio.ravel()[cells] = seen / expected
+            firsts, nexts = left * (ratio @ right), ratio.T @ left @ states.moves
+            moves = states.moves * (left.T @ ratio @ emits)
+            counts = Counts(np.zeros(STATES), moves, firsts + nexts[groups] * states.emits)
+            states, first = cls.from_counts(counts, class_share), firsts.sum(axis=0) / seen.sum()
+            now = seen @ np.log(expected)
+            if now - before < PAIRS_SETTLED * seen.sum():
+                break
+            before = now
+        return states
+
+    def beyond(self, better: States) -> States:
+        """The step from here to ``better``, made ``STEP`` times as long on a logarithmic scale."""
+        start, moves, emits = (
+            old * (new / old) ** STEP
+            for old, new in ((self.start, better.start), (self.moves, better.moves), (self.emits, better.emits))
+        )
+        return States(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+
     def forward(self, steps: list[np.ndarray], last: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Scaled forward probabilities and their scales, position after position.
 
@@ -192,6 +231,22 @@ class Counts:
         return cls(start, moves.reshape(STATES, STATES), emits.reshape(-1, STATES), float(likelihood[0]))
 
 
+def next_group(classes: np.ndarray) -> np.ndarray:
+    """Groups of following classes: the most frequent stay apart, the others share."""
+    half = NEXT_GROUPS // 2
+    return np.where(classes < half, classes, half + classes % half).astype(np.int64)
+
+
+def count_pairs(texts: list[np.ndarray], n_classes: int) -> np.ndarray:
+    """How often each class is followed by each group of classes, flat."""
+    flat = np.concatenate(texts)
+    inside = np.ones(len(flat), bool)
+    inside[np.cumsum([len(text) for text in texts]) - 1] = False
+    firsts = np.flatnonzero(inside)
+    pairs = flat[firsts].astype(np.int64) * NEXT_GROUPS + next_group(flat[firsts + 1])
+    return np.bincount(pairs, minlength=n_classes * NEXT_GROUPS).astype(float)
+
+
 def side_by_side(texts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Texts from longest to shortest, and at each position the classes of those that reach it."""
     lengths = np.array([len(text) for text in texts])
@@ -276,36 +331,63 @@ def classed_texts(texts: DataFrame, frequent: Frequent) -> DataFrame:
     return texts.mapInArrow(classed, TEXT_SCHEMA)
 
 
+def summed(training: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray], size: int) -> np.ndarray:
+    """Sum of the ``size`` numbers that ``count`` finds in the class sequences of all texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            texts, tokens = [], 0
+            for value in batch["classes"]:
+                texts.append(np.frombuffer(value.as_buffer(), np.uint16))
+                tokens += len(texts[-1])
+                if tokens >= TRAINED_AT_ONCE:
+                    total += count(texts)
+                    texts, tokens = [], 0
+            if texts:
+                total += count(texts)
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": places, "value": total[places]})
+
+    sums = training.select("classes").mapInArrow(counted, "place bigint, value double")
+    sums = sums.groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    values = np.zeros(size)
+    values[sums["place"]] = sums["value"]
+    return values
+
+
+def settle(states: States, expected: Callable[[States], Counts], class_share: np.ndarray, tokens: int) -> States:
+    """Baum-Welch until a round raises the log likelihood of a token by less than ``SETTLED``.
+
+    After the first, steps are made longer than a round suggests.  One that lowers the
+    likelihood is taken back and made at its plain length.
+    """
+    best, plain = -np.inf, states
+    while True:
+        counts = expected(states)
+        if counts.log_likelihood < best and states is not plain:
+            states = plain
+            continue
+        plain = States.from_counts(counts, class_share)
+        if counts.log_likelihood - best < SETTLED * tokens:
+            return plain
+        states = states.beyond(plain) if np.isfinite(best) else plain
+        best = counts.log_likelihood
+
+
 def train_states(training: DataFrame, class_share: np.ndarray) -> States:
-    """Baum-Welch over all texts, until a round changes the log likelihood of a token by less than ``SETTLED``."""
+    """States for the class sequences of all texts, in the column ``classes``."""
     tokens = training.agg(F.sum("n_tokens")).first()[0] or 0
-    states = States.first_guess(class_share)
     if not tokens:
-        return states
+        return States.first_guess(class_share)
+    n_classes = len(class_share)
+    pairs = summed(training, partial(count_pairs, n_classes=n_classes), n_classes * NEXT_GROUPS)
 
-    def expected(batches: Iterator[pa.RecordBatch], states: States) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch["classes"].slice(start, TEXTS_AT_ONCE).to_pylist()
-                total = total + Counts.expected(states, [np.frombuffer(text, np.uint16) for text in part]).flat()
-        if not np.isscalar(total):
-            places = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"place": places, "value": total[places]})
-
-    before = -np.inf
-    while True:
-        sums = (
-            training.select("classes").mapInArrow(partial(expected, states=states), "place bigint, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-        )
-        values = np.zeros(1 + STATES + STATES * STATES + STATES * len(class_share))
-        values[sums["place"]] = sums["value"]
-        counts = Counts.from_flat(values)
-        states = States.from_counts(counts, class_share)
-        if abs(counts.log_likelihood - before) < SETTLED * tokens:
-            return states
-        before = counts.log_likelihood
+    def expected(states: States) -> Counts:
+        size = 1 + STATES + STATES * STATES + STATES * n_classes
+        return Counts.from_flat(summed(training, lambda texts: Counts.expected(states, texts).flat(), size))
+
+    return settle(States.from_pairs(pairs.reshape(n_classes, -1), class_share), expected, class_share, tokens)
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

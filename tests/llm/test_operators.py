@@ -234,17 +234,48 @@ def test_hidden_markov_learns_from_all_texts(spark):
         np.concatenate([rng.integers(0, 20, n), rng.integers(20, 40, 2 * n)]).astype(np.uint16)
         for n in (5, 30, 600, 900)
     ]
-    want, before = hidden_markov.States.first_guess(share), -np.inf
-    while True:
-        now = want.log_likelihoods(texts).sum() * np.log(10)
-        want = hidden_markov.States.from_counts(hidden_markov.Counts.expected(want, texts), share)
-        if abs(now - before) < hidden_markov.SETTLED * sum(map(len, texts)):
-            break
-        before = now
+    tokens = sum(map(len, texts))
+
+    def likelihood(states):
+        return states.log_likelihoods(texts).sum() * np.log(10) / tokens
+
+    plain, before = hidden_markov.States.first_guess(share), -np.inf
+    while likelihood(plain) - before > hidden_markov.SETTLED:
+        before = likelihood(plain)
+        plain = hidden_markov.States.from_counts(hidden_markov.Counts.expected(plain, texts), share)
+    pairs = hidden_markov.count_pairs(texts, len(share)).reshape(len(share), -1)
+    assert pairs.sum() == tokens - len(texts)
+    assert pairs[texts[0][0], texts[0][1]] == sum(
+        int(((text[:-1] == texts[0][0]) & (text[1:] == texts[0][1])).sum()) for text in texts
+    )
+    want = hidden_markov.settle(
+        hidden_markov.States.from_pairs(pairs, share), lambda states: hidden_markov.Counts.expected(states, texts),
+        share, tokens,
+    )
     rows = [(text.tobytes(), len(text)) for text in texts]
     got = hidden_markov.train_states(spark.createDataFrame(rows, "classes binary, n_tokens bigint"), share)
     assert got.emits == pytest.approx(want.emits, rel=1e-6) and got.moves == pytest.approx(want.moves, rel=1e-6)
     assert got.start == pytest.approx(want.start, rel=1e-6)
+    assert likelihood(got) > likelihood(plain) - 0.01
+
+
+def test_hidden_markov_takes_back_steps_that_lower_the_likelihood(monkeypatch):
+    rng = np.random.default_rng(5)
+    share = np.full(30, 1 / 30)
+    texts = [np.concatenate([rng.integers(0, 10, n), rng.integers(10, 30, n)]).astype(np.uint16) for n in (40, 300)]
+    seen = []
+
+    def expected(states):
+        seen.append(hidden_markov.Counts.expected(states, texts))
+        return seen[-1]
+
+    monkeypatch.setattr(hidden_markov, "STEP", 40)
+    start = hidden_markov.States.first_guess(share)
+    settled = hidden_markov.settle(start, expected, share, sum(map(len, texts)))
+    values = [counts.log_likelihood for counts in seen]
+    assert any(now < before for before, now in zip(values, values[1:]))
+    # Smoothing costs so few words a little likelihood.
+    assert settled.log_likelihoods(texts).sum() * np.log(10) >= max(values) - 0.01 * sum(map(len, texts))
 
 
 def test_hidden_markov_long_texts_in_portions(monkeypatch):
