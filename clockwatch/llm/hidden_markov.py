@@ -45,7 +45,7 @@ SUFFIX_BYTES = 3
 STATES = 8
 SETTLED = 1e-4
 STEP = 1.9  # below 2, longer steps still lead to the same place
-NEXT_GROUPS = 512
+NEXT_GROUPS = 128
 PAIRS_SETTLED = 1e-5
 TEXTS_AT_ONCE = 1000
 TRAINED_AT_ONCE = 1 << 21
