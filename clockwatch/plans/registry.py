@@ -157,14 +157,27 @@ def address_claim_conflicts(records: DataFrame, addresses: DataFrame) -> DataFra
     )
 
 
+def contested_claims(claims: DataFrame) -> DataFrame:
+    """The rows of ``claims`` (request_seq, claim) whose claim is made by several requests."""
+    contested = (
+        claims.groupBy("claim")
+        .agg(F.min("request_seq").alias("first_seq"), F.max("request_seq").alias("last_seq"))
+        .where(F.col("first_seq") < F.col("last_seq"))
+        .select("claim")
+    )
+    return claims.join(contested, "claim", "left_semi").select("request_seq", "claim")
+
+
 def _decide_rounds(claims: DataFrame) -> DataFrame:
     """Accepted ``request_seq`` values of the lexicographically-first independent set.
 
     ``claims`` holds (request_seq, claim) for requests that passed every
-    check against the stored registry.
+    check against the stored registry.  Requests that share no claim are
+    accepted at once; the rounds see only contested claims.
     """
-    undecided = claims.checkpoint(eager=True)
-    accepted: DataFrame | None = None
+    claims = claims.checkpoint(eager=True)
+    undecided = contested_claims(claims).checkpoint(eager=True)
+    accepted = claims.select("request_seq").distinct().join(undecided, "request_seq", "left_anti")
     while not undecided.isEmpty():
         first_on_claim = undecided.groupBy("claim").agg(F.min("request_seq").alias("first_seq"))
         winners = (
@@ -181,9 +194,7 @@ def _decide_rounds(claims: DataFrame) -> DataFrame:
             undecided.join(winners.unionByName(losers), "request_seq", "left_anti")
             .checkpoint(eager=True)
         )
-        accepted = winners if accepted is None else accepted.unionByName(winners)
-    if accepted is None:
-        return claims.sparkSession.createDataFrame([], "request_seq bigint")
+        accepted = accepted.unionByName(winners)
     return accepted
 
 

@@ -137,3 +137,12 @@ def test_rejected_request_claims_nothing(spark, out_dir):
     receipts, _, _ = registry.register_servers_batch(t, requests, records, out_dir)
     status = {r.request_seq: r.status for r in receipts.collect()}
     assert status == {1: "accepted", 2: "rejected", 3: "accepted", 4: "accepted"}
+
+
+def test_only_shared_claims_are_contested(spark):
+    def contested(*rows):
+        claims = spark.createDataFrame(rows, "request_seq bigint, claim string")
+        return sorted(tuple(row) for row in registry.contested_claims(claims).collect())
+
+    assert contested((1, "n:a"), (1, "a:1"), (2, "n:b"), (2, "a:2"), (2, "a:2")) == []
+    assert contested((1, "n:a"), (1, "a:1"), (2, "n:b"), (2, "a:1"), (3, "n:c")) == [(1, "a:1"), (2, "a:1")]
