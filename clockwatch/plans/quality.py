@@ -40,14 +40,17 @@ def _repeated(
 
 
 def _missing_parent(
-    child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str
+    child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str, weight: str | None = None
 ) -> DataFrame:
-    """Referenced values without a parent row, with the number of referencing rows."""
+    """Referenced values without a parent row, with the number of referencing rows.
+
+    ``weight`` names the column that tells how many rows a row of ``child`` stands for.
+    """
     refs = (
-        child.select(F.col(column).alias("v"))
+        child.select(F.col(column).alias("v"), (F.col(weight) if weight else F.lit(1)).alias("n"))
         .where(F.col("v").isNotNull())
         .groupBy("v")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"))
     )
     parents = parent.select(F.col(parent_column).alias("v")).where(F.col("v").isNotNull()).distinct()
     return join_dimension(refs, parents, "v", "left_anti", bound=parent).select(
@@ -58,12 +61,16 @@ def _missing_parent(
     )
 
 
-def _nulls(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """One row per column holding nulls, all counted in one pass."""
-    counts = df.agg(*[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in columns])
+def _is_null(*columns: str) -> dict[str, Column]:
+    return {c: F.col(c).isNull().cast("bigint") for c in columns}
+
+
+def _nulls(df: DataFrame, table: str, nulls: dict[str, Column]) -> DataFrame:
+    """One row per column holding nulls, all counted in one pass from the nulls each row stands for."""
+    counts = df.agg(*[F.sum(n).alias(c) for c, n in nulls.items()])
     stacked = counts.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("n")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("n")) for c in nulls])
         ).alias("x")
     )
     return stacked.where(F.col("x.n") > 0).select(
@@ -75,7 +82,19 @@ def _nulls(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
 
 
 def check_constraints(t: Tables) -> DataFrame:
-    """Every violation of the keys, foreign keys and not-null rules."""
+    """Every violation of the keys, foreign keys and not-null rules.
+
+    The probes are read twice: for repeated ids, and for a table of row counts
+    by address and site that serves all their other rules.
+    """
+    by_parents = (
+        t.probes.groupBy("server_address_id", "probe_site_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(n).alias(c) for c, n in _is_null("probe_attempt_id", "time_request_sent").items()],
+        )
+        .checkpoint(eager=True)
+    )
     parts = [
         _repeated(t.servers, SERVERS, "primary_key:server_id", F.col("server_id")),
         _repeated(t.addresses, ADDRESSES, "primary_key:server_address_id", F.col("server_address_id")),
@@ -91,15 +110,19 @@ def check_constraints(t: Tables) -> DataFrame:
         ),
         _repeated(t.sites, SITES, "unique:site_location_id", F.col("site_location_id")),
         _missing_parent(t.addresses, ADDRESSES, "server_id", t.servers, "server_id"),
-        _missing_parent(t.probes, PROBES, "server_address_id", t.addresses, "server_address_id"),
-        _missing_parent(t.probes, PROBES, "probe_site_id", t.sites, "probe_site_id"),
-        _nulls(t.servers, SERVERS, ["server_id", "owner_id", "dns_name"]),
-        _nulls(t.addresses, ADDRESSES, ["server_address_id", "server_id", "address"]),
-        _nulls(t.sites, SITES, ["probe_site_id", "site_location_id"]),
+        _missing_parent(by_parents, PROBES, "server_address_id", t.addresses, "server_address_id", "n"),
+        _missing_parent(by_parents, PROBES, "probe_site_id", t.sites, "probe_site_id", "n"),
+        _nulls(t.servers, SERVERS, _is_null("server_id", "owner_id", "dns_name")),
+        _nulls(t.addresses, ADDRESSES, _is_null("server_address_id", "server_id", "address")),
+        _nulls(t.sites, SITES, _is_null("probe_site_id", "site_location_id")),
         _nulls(
-            t.probes,
+            by_parents,
             PROBES,
-            ["probe_attempt_id", "probe_site_id", "server_address_id", "time_request_sent"],
+            {
+                "probe_attempt_id": F.col("probe_attempt_id"),
+                "time_request_sent": F.col("time_request_sent"),
+                **{c: n * F.col("n") for c, n in _is_null("probe_site_id", "server_address_id").items()},
+            },
         ),
     ]
     result = parts[0]
