@@ -8,6 +8,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from clockwatch.plans import deletes, documents, history, ingest, listing, loading, quality, registry, statistics, views
 from clockwatch.sources.tables import empty_tables
@@ -130,6 +131,19 @@ def test_addresses_are_compared_by_value(small, spark):
     assert len([r for r in rows_of(quality.check_constraints(t).where("rule = 'unique:address'"))]) == 1
 
 
+def test_faults_of_probes_are_counted(small):
+    attempt = F.col("probe_attempt_id")
+    damaged = small.probes.select(
+        F.when(attempt != 105, attempt).alias("probe_attempt_id"),
+        F.when(attempt != 101, F.col("probe_site_id")).alias("probe_site_id"),
+        F.when(attempt.isin(102, 103), 999).when(attempt != 106, F.col("server_address_id")).alias("server_address_id"),
+        F.when(attempt != 104, F.col("time_request_sent")).alias("time_request_sent"),
+    )
+    got = {(r.rule, r.key, r.n_rows) for r in quality.check_constraints(small.with_(probes=damaged)).collect()}
+    nulls = ("probe_attempt_id", "probe_site_id", "server_address_id", "time_request_sent")
+    assert got == {("foreign_key:server_address_id", "999", 2), *((f"not_null:{c}", None, 1) for c in nulls)}
+
+
 def test_distinct_counts_use_one_method_for_all_sizes(small, spark):
     probes = small.probes.limit(1).crossJoin(spark.range(20_500).withColumnRenamed("id", "n"))
     probes = probes.withColumn("server_address_id", probes.n).withColumn("probe_site_id", (probes.n >= 20_000).cast("int") + 1)
