@@ -210,7 +210,7 @@ def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document under models of four fifths of them."""
     held_out = hash_fold("doc_id", SCORE_FOLDS) == SCORE_HELD_OUT
     scores = hidden_markov.score(documents(spark, tables_dir), ~held_out)
-    return scores.withColumn("held_out", held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 # -- web archives -------------------------------------------------------------------
