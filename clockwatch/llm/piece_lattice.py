@@ -1,220 +1,210 @@
-"""SentencePiece encoding and decoding as joins.
+"""SentencePiece encoding and decoding by joins to the piece table.
 
-Every distinct word of the corpus is encoded once.  Each of its substrings that
-is at most as long as the longest piece is looked up in the piece table by an
-equi-join.  The matches are the edges of the word's lattice; grouped by word and
-ordered by where they end, they are folded by a higher-order function that keeps
-the best path to each position (Viterbi).
+The substrings of a word that are pieces are the edges of its lattice.  They are
+found by joining the table of piece beginnings once for each length: a substring
+stays in the join as long as it begins a piece.  The best path to each position
+then follows from those before it (Viterbi), for many words in one step.
 
-Documents are dealt into chunks of neighbouring ids.  The ids found for a word go
-to the chunks that use it and meet their texts there, so no task or broadcast
-holds the whole dictionary.
+Each distinct word of a few hundred texts is encoded once.  The piece table has the
+size of the vocabulary and goes to every worker; texts stay where they were read,
+so nothing is shuffled and no dictionary grows with the corpus.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from clockwatch.llm.pieces import Pieces
-from clockwatch.llm.scratch import written
 
-# Larger chunks name fewer words for each text, but need more memory to join them.
-CHUNK_IDS = 8192
-# A word has some 20 edges, so a task gets few words, however small their shuffle is.
-DOCUMENTS_PER_TASK = 1000
-MOST_TASKS = 100_000
 # Words are cut where no piece reaches across: at spaces, and between letters and other characters.
-WORD_PATTERN = r" *[\p{L}\p{M}]+| *[^\p{L}\p{M} \n]+| +|\n"
-WORD = regex.compile(WORD_PATTERN)
-# Long words are cut into overlapping parts of this length to find their substrings.
-PART_LENGTH = 256
-NAME_LENGTH = 64
-WORDS_AT_ONCE = 250_000
-UNKNOWN = -1
-
-
-def packed(piece_id: int) -> bytes:
-    """An id as four little-endian bytes; a path is a string of them."""
-    return piece_id.to_bytes(4, "little", signed=True)
-
-
-def piece_table(spark, pieces: Pieces) -> DataFrame:
-    """The piece table as a DataFrame; its size is the vocabulary's."""
-    for piece in pieces.ids:
-        if WORD.fullmatch(piece) is None:
-            raise ValueError(f"piece {piece!r} reaches over two words")
-    return spark.createDataFrame(
-        [(text, packed(i), pieces.scores[text]) for text, i in pieces.ids.items()],
-        "piece string, id binary, score double",
-    )
-
-
-def best_path(edges: Column, longest: int) -> Column:
-    """Fold the lattice: the packed ids of the best path, ``UNKNOWN`` for a character without a piece.
+WORD = regex.compile(r" *[\p{L}\p{M}]+| *[^\p{L}\p{M} \n]+| +|\n")
+# A text's parts each follow a space; of several spaces the others belong to the part.
+PART = re.compile(r" ( *[^ ]*)")
+TEXTS_AT_ONCE = 2000
+# Characters whose edges are held at once; a longer word is taken by itself.
+LATTICE_CHARACTERS = 100_000
+CHARACTER_BITS = 21
+
+
+class PieceTable:
+    """Beginnings of pieces, keyed by the beginning one character shorter and the last character."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        rows = {"": 0}
+        for piece in pieces.ids:
+            if WORD.fullmatch(piece) is None:
+                raise ValueError(f"piece {piece!r} reaches over two words")
+            for end in range(1, len(piece) + 1):
+                rows.setdefault(piece[:end], len(rows))
+        keys = np.array([rows[text[:-1]] << CHARACTER_BITS | ord(text[-1]) for text in rows if text], np.int64)
+        order = np.argsort(keys)
+        self.keys, self.rows = keys[order], (order + 1).astype(np.int32)
+        # The last row stands for a character without a piece.
+        self.unknown, self.longest = len(rows), pieces.longest
+        self.ids = np.array([*(pieces.ids.get(text, -1) for text in rows), -1], np.int32)
+        self.scores = np.array([*(pieces.scores.get(text, -np.inf) for text in rows), pieces.unknown_score])
+        self.byte_ids = np.array(pieces.byte_ids, np.int32)
+
+    def _edges(self, characters: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """The table row of the piece that ends at each character, by length, longest first; 0 for none."""
+        edges = np.zeros((len(characters), self.longest), np.int32)
+        start, row = np.arange(len(characters)), np.zeros(len(characters), np.int64)
+        for length in range(1, self.longest + 1):
+            inside = start + length <= word_ends[start]
+            start, row = start[inside], row[inside]
+            key = row << CHARACTER_BITS | characters[start + length - 1]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found = self.keys[place] == key
+            start, row = start[found], self.rows[place[found]].astype(np.int64)
+            edges[start + length - 1, -length] = row
+        edges[self.ids[edges[:, -1]] < 0, -1] = self.unknown
+        return edges
+
+    def _best_paths(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, end to end, and how many each has; longer words come first.
+
+        On equal scores the longer last piece wins.
+        """
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        edges = self._edges(characters, np.repeat(ends, lengths))
+        # Scores of the best paths to the start of each word and behind each of its characters.
+        first = starts + np.arange(len(words))
+        best, taken = np.zeros(len(characters) + len(words)), np.zeros(len(characters), np.int64)
+        reaching = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="right")
+        for end in range(1, lengths[0] + 1):
+            n, most = reaching[end], min(end, self.longest)
+            here, last = first[:n] + end, starts[:n] + end - 1
+            scores = best[here[:, None] - np.arange(most, 0, -1)] + self.scores[edges[last, self.longest - most :]]
+            choice = scores.argmax(1)
+            best[here], taken[last] = scores[np.arange(n), choice], most - choice
+        on_path, last = np.zeros(len(characters), bool), ends - 1
+        while len(last):
+            on_path[last] = True
+            before = last - taken[last]
+            inside = before >= starts
+            last, starts = before[inside], starts[inside]
+        places = np.flatnonzero(on_path)
+        ids = self.ids[edges[places, -taken[places]]]
+        # A character without a piece is spelled by one byte piece for each of its bytes.
+        strange = characters[places]
+        widths = np.where(ids < 0, 1 + (strange > 0x7F) + (strange > 0x7FF) + (strange > 0xFFFF), 1)
+        spelled = strange[ids < 0].astype("<u4").tobytes().decode("utf-32-le").encode()
+        before = np.concatenate([[0], np.cumsum(widths)])[np.searchsorted(places, np.concatenate([[0], ends]))]
+        ids = np.repeat(ids, widths)
+        ids[ids < 0] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
+        return ids, np.diff(before)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """The ids of each word as the bytes of 32-bit integers."""
+        lengths = np.array([*map(len, words)], np.int64)
+        order = np.argsort(-lengths, kind="stable")
+        lengths = lengths[order]
+        block = np.cumsum(lengths) // LATTICE_CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)]
+        done = [
+            self._best_paths([words[i] for i in order[a:b].tolist()], lengths[a:b]) for a, b in zip(cuts, cuts[1:])
+        ]
+        ids, sizes = (np.concatenate(column) for column in zip(*done))
+        return _cut(ids, sizes).take(pa.array(np.argsort(order)))
+
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        """The list of ids of each text; null and empty texts have none."""
+        parts, ends = [], [0]
+        for text in texts:
+            if text:
+                parts += PART.findall(" " + text) if "  " in text or text[0] == " " else text.split(" ")
+            ends.append(len(parts))
+        if not parts:
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        distinct = pa.array(parts, pa.string()).dictionary_encode()
+        words, cuts = [], [0]
+        for part in _strings(distinct.dictionary):
+            if part.isalpha():
+                words.append(" " + part)
+            else:
+                words += WORD.findall(" " + part)
+            cuts.append(len(words))
+        words = pa.array(words, pa.string()).dictionary_encode()
+        ids, places = _joined(self._encode_words(_strings(words.dictionary)).take(words.indices))
+        sizes = np.diff(places[cuts])
+        ids, places = _joined(_cut(ids, sizes).take(distinct.indices))
+        return pa.ListArray.from_arrays(pa.array(places[ends]), pa.array(ids))
 
-    ``edges`` are in the order of their ends, longer ones first, so that on equal
-    scores the longer last piece wins.  The state has the best paths to the
-    present end and to those before it that an edge can still start from.
-    """
 
-    def extended(state: Column, edge: Column) -> Column:
-        ahead = edge.end > state.end
-        start = F.element_at(state.best, F.when(ahead, edge.backwards).otherwise(edge.backwards - 1))
-        score = start.score + edge.score
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
 
-        def with_last(best: Column) -> Column:
-            path = F.struct(score.alias("score"), F.concat(start.path, edge.id).alias("path"))
-            return F.struct(edge.end.alias("end"), F.concat(best, F.array(path)).alias("best"))
 
-        recent = F.when(F.size(state.best) < 2 * longest, state.best).otherwise(F.slice(state.best, -longest, longest))
-        return (
-            F.when(ahead, with_last(recent))
-            .when(score > F.element_at(state.best, -1).score, with_last(F.slice(state.best, 1, F.size(state.best) - 1)))
-            .otherwise(state)
-        )
+def _cut(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive ids as one binary value for each size."""
+    places = np.concatenate([[0], np.cumsum(sizes)]) * 4
+    return pa.Array.from_buffers(
+        pa.binary(), len(sizes), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(ids)]
+    )
 
-    nothing = F.struct(F.lit(0.0).alias("score"), F.lit(b"").alias("path"))
-    start = F.struct(F.lit(0).alias("end"), F.array(nothing).alias("best"))
-    return F.aggregate(edges, start, extended, lambda state: F.element_at(state.best, -1).path)
 
-
-def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """The packed ``ids`` of distinct, non-empty words, by ``name``.
-
-    ``words`` has ``name`` and ``word``.  A long word is named by its digest, so
-    that its edges don't each carry it.
-    """
-    part_start = F.explode(F.sequence(F.lit(0), F.char_length("word") - 1, F.lit(PART_LENGTH))).alias("start")
-    parts = words.select("name", "word", part_start).select(
-        "name", "start",
-        F.substring("word", F.col("start") + 1, F.lit(PART_LENGTH + pieces.longest - 1)).alias("part"),
-    )
-    place = F.explode(F.sequence(F.lit(1), F.least(F.char_length("part"), F.lit(PART_LENGTH)))).alias("place")
-    length = F.explode(F.sequence(
-        F.lit(1), F.least(F.char_length("part") - F.col("place") + 1, F.lit(pieces.longest))
-    )).alias("length")
-    substrings = parts.select("*", place).select("*", length).select(
-        "name", (F.col("start") + F.col("place") + F.col("length") - 1).alias("end"),
-        (-F.col("length")).alias("backwards"), F.substring("part", F.col("place"), F.col("length")).alias("piece"),
-    )
-    edges = substrings.join(F.broadcast(piece_table(words.sparkSession, pieces)), "piece", "left").where(
-        "id IS NOT NULL OR backwards = -1"
-    )
-    edge = F.struct(
-        "end", "backwards", F.coalesce("id", F.lit(packed(UNKNOWN))).alias("id"),
-        F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
-    )
-    return edges.groupBy("name").agg(F.array_sort(F.collect_list(edge)).alias("edges")).select(
-        "name", best_path(F.col("edges"), pieces.longest).alias("ids")
-    )
+def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all binary values, end to end, and where each value starts, with the end."""
+    _, places, ids = values.buffers()
+    places = np.frombuffer(places, np.int32)[: len(values) + 1] // 4
+    return np.frombuffer(ids, np.int32)[: places[-1]], places
 
 
 def encode(
-    docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text", result_col: str = "piece_ids"
+    docs: DataFrame, pieces: Pieces, text_col: str = "text", result_col: str = "piece_ids"
 ) -> DataFrame:
     """Add the piece ids of each text; null and empty texts have none.
 
-    All columns and rows are kept, repeated ones too.  ``id_col`` is an integer
-    that only serves to keep neighbouring rows together; rows without one are
-    dealt by their text.  A column already named ``result_col`` is replaced.
+    All columns and rows are kept, repeated ones too.  A column already named
+    ``result_col`` is replaced.
     """
     docs = docs.drop(result_col)
     schema = StructType([*docs.schema.fields, StructField(result_col, ArrayType(IntegerType()))])
-    by_text = -1 - F.pmod(F.xxhash64(text_col), F.lit(1 << 20))
-    chunk = F.coalesce(F.floor(F.col(id_col) / CHUNK_IDS), by_text).cast("bigint")
-    tasks = min(1 + docs.count() // DOCUMENTS_PER_TASK, MOST_TASKS)
-    dealt = docs.withColumn("_chunk", chunk)
-
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each chunk, repeated only where a task has more than it may hold."""
-        found, size = defaultdict(set), 0
-
-        def flushed() -> Iterator[pa.RecordBatch]:
-            for number, words in found.items():
-                yield pa.RecordBatch.from_pydict({"_chunk": [number], "words": [list(words)]}, of_words)
+    table = docs.sparkSession.sparkContext.broadcast(PieceTable(pieces))
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, text in zip(batch["_chunk"].to_pylist(), batch["text"].to_pylist()):
-                words = found[number]
-                size -= len(words)
-                words.update(WORD.findall(" " + text) if text else ())
-                size += len(words)
-                if size > WORDS_AT_ONCE:
-                    yield from flushed()
-                    found, size = defaultdict(set), 0
-        yield from flushed()
-
-    of_words = pa.schema([("_chunk", pa.int64()), ("words", pa.list_(pa.string()))])
-    chunk_words = written(
-        dealt.select("_chunk", F.col(text_col).alias("text")).mapInArrow(distinct_words, "_chunk bigint, words array<string>"),
-        "chunk-words",
-    )
-    is_long = F.char_length("word") > NAME_LENGTH
-    uses = chunk_words.select("_chunk", F.explode("words").alias("word")).select(
-        "_chunk", F.when(is_long, F.sha2("word", 256)).otherwise(F.col("word")).alias("name"),
-        F.when(is_long, F.col("word")).alias("long_word"),
-    )
-    distinct = uses.select("name", "long_word").repartition(tasks, "name").distinct()
-    found = encode_words(distinct.select("name", F.coalesce("long_word", "name").alias("word")), pieces)
-    dictionary = uses.select("_chunk", "name").join(found, "name")
-    byte_ids, lengths = pieces.byte_ids, {i: len(text) for text, i in pieces.ids.items()}
-    unknown = packed(UNKNOWN)
-
-    def spelled(word: str, ids: bytes) -> bytes:
-        """Replace each unknown character by its byte pieces."""
-        out, at = [], 0
-        for i in np.frombuffer(ids, "<i4").tolist():
-            if i == UNKNOWN:
-                out += [byte_ids[value] for value in word[at].encode()]
-                at += 1
-            else:
-                out.append(i)
-                at += lengths[i]
-        return np.array(out, "<i4").tobytes()
-
-    class Encoded(dict):
-        """Ids by word, made from those by name when a word first occurs."""
-
-        def __init__(self, words: pa.Table) -> None:
-            self.named = dict(zip(words["name"].to_pylist(), words["ids"].to_pylist()))
-
-        def __missing__(self, word: str) -> bytes:
-            ids = self.named[word if len(word) <= NAME_LENGTH else sha256(word.encode()).hexdigest()]
-            self[word] = ids = spelled(word, ids) if unknown in ids else ids
-            return ids
-
-    def joined(_key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
-        known = Encoded(words)
-        flat = [
-            b"".join(map(known.__getitem__, WORD.findall(" " + text))) if text else b""
-            for text in texts[text_col].to_pylist()
-        ]
-        offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in flat])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(flat), np.int32)))
-        return texts.drop_columns(["_chunk"]).append_column(result_col, lists)
+            lists = [
+                table.value.encode(batch[text_col].slice(start, TEXTS_AT_ONCE).to_pylist())
+                for start in range(0, max(1, len(batch)), TEXTS_AT_ONCE)
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(lists)], schema.names)
 
-    return dealt.groupBy("_chunk").cogroup(dictionary.groupBy("_chunk")).applyInArrow(joined, schema)
+    # Not a function of a column: that would be computed again for every column made from its result.
+    return docs.mapInArrow(encoded, schema)
 
 
 def decode(df: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", result_col: str = "decoded") -> DataFrame:
     """Add the text that a list of piece ids stands for; null gives null."""
-    texts = df.sparkSession.sparkContext.broadcast(pieces.texts())
+    texts = pieces.texts()
+    table = df.sparkSession.sparkContext.broadcast([texts.get(i, b"") for i in range(max(texts) + 1)])
+
+    def spelled(lists: pa.Array, known: pa.Array) -> Iterator[str | None]:
+        """Each text without the space that it was given in front."""
+        _, places, letters = known.take(lists.flatten()).buffers()
+        ends = np.frombuffer(places, np.int32)
+        start = 0
+        for size in lists.value_lengths().to_pylist():
+            stop = start + (size or 0)
+            yield None if size is None else str(letters[ends[start] : ends[stop]], "utf-8", "replace")[1:] if size else ""
+            start = stop
 
     @F.arrow_udf("string")
-    def spelled_out(lists: pa.Array) -> pa.Array:
-        known = texts.value
+    def decoded(lists: pa.Array) -> pa.Array:
+        known = pa.array(table.value, pa.binary())
         return pa.array([
-            None if ids is None else b"".join(map(known.__getitem__, ids))[1:].decode("utf-8", "replace")
-            for ids in lists.to_pylist()
+            text for start in range(0, len(lists), TEXTS_AT_ONCE)
+            for text in spelled(lists.slice(start, TEXTS_AT_ONCE), known)
         ], pa.string())
 
-    return df.withColumn(result_col, spelled_out(F.col(ids_col)))
+    return df.withColumn(result_col, decoded(F.col(ids_col)))

@@ -362,3 +362,9 @@ def test_long_words_are_encoded_whole(spark, pieces):
     docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
     back = piece_lattice.decode(piece_lattice.encode(docs, pieces), pieces).collect()
     assert sorted(map(str, texts[:-1])) == sorted(r.decoded for r in back if r.text) and len(back) == 5
+
+
+def test_encoding_shuffles_nothing_and_runs_once(docs, pieces):
+    back = piece_lattice.decode(piece_lattice.encode(docs, pieces), pieces)
+    plan = back.selectExpr("size(piece_ids)", "piece_ids", "decoded")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("encoded(") == 1
