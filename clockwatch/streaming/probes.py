@@ -18,39 +18,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clockwatch.model import PROBE_COLUMNS, PROBE_REPORTS_SCHEMA, PROBES_SCHEMA, Tables
-from clockwatch.operators.joins import BROADCAST_ROWS, address_dimension, has_at_most
+from clockwatch.operators.joins import address_dimension, has_at_most
 from clockwatch.operators.predicates import is_unanswered
 from clockwatch.plans import ingest
 from clockwatch.plans.views import RECENT_PROBES, recent_probe_columns
 from clockwatch.sources.tables import path_exists
 from clockwatch.session import configure_session
 
+# Files that have arrived are taken together up to this size, as each micro-batch has fixed costs.
+BATCH_SIZE = 1 << 30
+# A broadcast table goes through the driver again in every micro-batch, so only small ones are.
+RESENT_ROWS = 20_000
 
-def read_probe_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Probe rows arriving as Parquet files under ``path``."""
+
+def _read_stream(spark: SparkSession, path: str, schema: StructType, batch_size: int) -> DataFrame:
     configure_session(spark)
-    return (
-        spark.readStream.schema(PROBES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(path)
+
+
+def read_probe_stream(spark: SparkSession, path: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Probe rows arriving as Parquet files under ``path``."""
+    return _read_stream(spark, path, PROBES_SCHEMA, batch_size)
 
 
-def read_report_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_report_stream(spark: SparkSession, path: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Raw probe reports arriving as Parquet files, read with the all-text schema."""
-    configure_session(spark)
-    return (
-        spark.readStream.schema(PROBE_REPORTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    return _read_stream(spark, path, PROBE_REPORTS_SCHEMA, batch_size)
 
 
 def _static_join(stream: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Stream-static join; the static side is broadcast only when its size is checked."""
-    if has_at_most(dim, BROADCAST_ROWS):
+    if has_at_most(dim, RESENT_ROWS):
         return stream.join(F.broadcast(dim), key)
     return stream.join(dim, key)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clockwatch import jobs
 from clockwatch.plans import ingest, views
 from clockwatch.sources.tables import read_input, read_tables
+from clockwatch.streaming import probes as streams
 from tests.conftest import data_dir, multiset, rows_of
 
 COLUMNS = ["probe_site_id", "server_address_id", "time_request_sent", "time_response_received",
@@ -82,3 +83,12 @@ def test_stream_of_rejects(spark, out_dir):
     assert jobs.stream_ingest_probe_reports(spark, data_dir("sf0.001"), source, out).count() == 0
     quarantined = spark.read.parquet(os.path.join(out, "store", f"{ingest.QUARANTINE}.parquet"))
     assert quarantined.count() == reports.count()
+
+
+def test_newest_probes_with_a_registry_too_large_to_broadcast(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(streams, "RESENT_ROWS", 0)
+    source = os.path.join(out_dir, "in")
+    t = read_tables(spark, data_dir("sf0.001"))
+    t.probes.repartition(3).write.parquet(source)
+    got = jobs.stream_most_recent_probes(spark, data_dir("sf0.001"), source, os.path.join(out_dir, "recent"))
+    assert rows_of(got) == rows_of(views.most_recent_probes(t))
