@@ -92,3 +92,15 @@ def test_newest_probes_with_a_registry_too_large_to_broadcast(spark, out_dir, mo
     t.probes.repartition(3).write.parquet(source)
     got = jobs.stream_most_recent_probes(spark, data_dir("sf0.001"), source, os.path.join(out_dir, "recent"))
     assert rows_of(got) == rows_of(views.most_recent_probes(t))
+
+
+def test_only_small_registries_are_broadcast_in_each_batch(spark, out_dir, monkeypatch):
+    t = read_tables(spark, data_dir("sf0.001"))
+    source = os.path.join(out_dir, "in")
+    t.probes.write.parquet(source)
+    found = []
+    for rows in (streams.RESENT_ROWS, 0):
+        monkeypatch.setattr(streams, "RESENT_ROWS", rows)
+        plan = streams.unanswered_probes_stream(streams.read_probe_stream(spark, source), t)
+        found.append("broadcast" in plan._jdf.queryExecution().analyzed().toString())
+    assert found == [True, False]
