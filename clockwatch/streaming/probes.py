@@ -226,7 +226,9 @@ def start_report_ingest(
             marks = spark.read.schema("high_water_mark bigint, ingest_batch int").parquet(commits_path)
             earlier = marks.where(F.col("ingest_batch") < batch_id)
             after = max(after, earlier.agg(F.max("high_water_mark")).first()[0] or 0)
-        accepted, rejected, hwm = ingest.ingest_probe_reports(t, batch, default_site, after=after)
+        accepted, rejected, hwm = ingest.ingest_probe_reports(
+            t, batch, default_site, after=after, broadcast_rows=RESENT_ROWS
+        )
         overwrite_batch(accepted, probes_path, ["ingest_batch", "probe_date"], batch_id)
         overwrite_batch(rejected, quarantine_path, ["ingest_batch"], batch_id)
         mark = spark.createDataFrame([(int(hwm),)], "high_water_mark bigint")

@@ -104,3 +104,13 @@ def test_only_small_registries_are_broadcast_in_each_batch(spark, out_dir, monke
         plan = streams.unanswered_probes_stream(streams.read_probe_stream(spark, source), t)
         found.append("broadcast" in plan._jdf.queryExecution().analyzed().toString())
     assert found == [True, False]
+
+
+def test_report_stream_with_a_registry_too_large_to_broadcast(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(streams, "RESENT_ROWS", 0)
+    t, reports = read_tables(spark, data_dir("sf0.001")), read_input(spark, data_dir("sf0.001"), "probe_reports")
+    source = os.path.join(out_dir, "reports")
+    reports.repartition(3).write.parquet(source)
+    got = jobs.stream_ingest_probe_reports(spark, data_dir("sf0.001"), source, os.path.join(out_dir, "ingest"))
+    batch, _, _ = ingest.ingest_probe_reports(t, reports)
+    assert multiset(rows_of(got.select(*COLUMNS))) == multiset(rows_of(batch.select(*COLUMNS)))
