@@ -114,3 +114,10 @@ def test_report_stream_with_a_registry_too_large_to_broadcast(spark, out_dir, mo
     got = jobs.stream_ingest_probe_reports(spark, data_dir("sf0.001"), source, os.path.join(out_dir, "ingest"))
     batch, _, _ = ingest.ingest_probe_reports(t, reports)
     assert multiset(rows_of(got.select(*COLUMNS))) == multiset(rows_of(batch.select(*COLUMNS)))
+
+
+def test_small_files_share_a_batch(spark, out_dir):
+    source, out = os.path.join(out_dir, "in"), os.path.join(out_dir, "latest")
+    read_tables(spark, data_dir("sf0.001")).probes.repartition(6).write.parquet(source)
+    jobs.stream_latest_probe_time(spark, source, out)
+    assert [name for name in os.listdir(f"{out}/_checkpoint/commits") if name.isdigit()] == ["0"]
