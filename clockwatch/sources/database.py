@@ -45,11 +45,12 @@ CONVERSIONS = {
 }
 
 
-def convert_table(source: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+def convert_table(source: DataFrame, name: str, kept_at: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The stored form of one database table, and the rows that have none, with a ``reason``.
 
     A column that already has its stored type (a reader may deliver instants) is
-    taken as it is, except text, which is always checked.
+    taken as it is, except text, which is always checked.  With ``kept_at``, a new
+    folder, rows are converted once and kept there, however often the results are read.
     """
     fields = [field for field in SCHEMAS[name] if field.name != "probe_date"]
     values, problems = [], []
@@ -68,13 +69,17 @@ def convert_table(source: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     checked = source.select(F.struct(*source.columns).alias("source"), *values).withColumn("reason", F.coalesce(*problems))
     # Filters below aren't pushed through a generator, so each value is parsed once and not again to test it.
     converted = checked.select(F.inline(F.array(F.struct(*checked.columns))))
+    if kept_at is not None:
+        converted = converted.withColumn("source", F.when(F.col("reason").isNotNull(), F.col("source")))
+        converted.write.parquet(kept_at)
+        converted = source.sparkSession.read.schema(converted.schema).parquet(kept_at)
     stored = converted.where("reason IS NULL").select(*[field.name for field in fields])
     if name == PROBES:
         stored = stored.withColumn("probe_date", utc_date(F.col("time_request_sent")))
     return stored, converted.where("reason IS NOT NULL").select("source.*", "reason")
 
 
-def convert_tables(sources: dict[str, DataFrame]) -> tuple[Tables, dict[str, DataFrame]]:
-    """All four tables in stored form, and each table's quarantined rows."""
-    done = {name: convert_table(sources[name], name) for name in (SERVERS, ADDRESSES, SITES, PROBES)}
+def convert_tables(sources: dict[str, DataFrame], kept_at: str) -> tuple[Tables, dict[str, DataFrame]]:
+    """All four tables in stored form, and each table's quarantined rows; both are kept in a new folder."""
+    done = {name: convert_table(sources[name], name, f"{kept_at}/{name}") for name in (SERVERS, ADDRESSES, SITES, PROBES)}
     return Tables(*(stored for stored, _ in done.values())), {name: bad for name, (_, bad) in done.items()}

@@ -195,3 +195,12 @@ def test_database_rows_are_converted_or_quarantined(spark):
     stored, rejected = convert_table(addresses, ADDRESSES)
     assert [row.address for row in stored.collect()] == ["10.0.0.9", "2001:db8::1", "10.0.0.7"]
     assert [row.address for row in rejected.collect()] == ["10.0.0.0/8"]
+
+
+def test_converted_rows_are_read_from_where_they_are_kept(spark, out_dir):
+    rows = [(1, 1, "10.0.0.9/32"), (2, 1, "10.0.0.0/8")]
+    source = spark.createDataFrame(rows, "server_address_id long, server_id long, address string")
+    stored, rejected = convert_table(source, ADDRESSES, f"{out_dir}/kept")
+    assert rows_of(stored) == [(1, 1, "10.0.0.9")]
+    assert rows_of(rejected) == [(2, 1, "10.0.0.0/8", "address is not valid")]
+    assert all(df.inputFiles()[0].startswith(f"file://{out_dir}/kept") for df in (stored, rejected))
