@@ -18,7 +18,6 @@ from clockwatch.model import Tables
 from clockwatch.operators.joins import (
     BROADCAST_ROWS,
     address_dimension,
-    has_at_most,
     join_dimension,
     probe_facts,
 )
@@ -36,6 +35,7 @@ _MEASUREMENT = [
     "round_trip_us",
     "utc_offset_us",
 ]
+_RANKED = ["probe_attempt_id", "probe_site_id", "server_address_id", "time_request_sent", "utc_offset_us"]
 
 
 def _sited(t: Tables, columns: list[str]) -> DataFrame:
@@ -82,23 +82,19 @@ def latest_probe_per_address(t: Tables) -> DataFrame:
 def _owner_candidates(t: Tables, probes: DataFrame, n: int, order: list) -> DataFrame:
     """Joined probes that can be among an owner's first ``n`` in ``order``.
 
-    With a registry small enough to broadcast every probe is joined in
-    place.  Otherwise each address keeps only its own first ``n`` (partial
-    group limit before the shuffle), and only those rows are shuffled into
-    the registry join: an owner's first n are among its addresses' first n.
+    An owner's first n are among its addresses' first n.  Those are found before
+    the registry is joined, so that the many rows a task sorts hold only numbers.
     """
-    if has_at_most(t.addresses, BROADCAST_ROWS):
-        return probe_facts(probes, t.servers, t.addresses, t.sites, _MEASUREMENT)
-    sited = join_dimension(probes.select(*_MEASUREMENT), t.sites.select("probe_site_id"),
-                           "probe_site_id", "left_semi")
+    sited = join_dimension(probes, t.sites.select("probe_site_id"), "probe_site_id", "left_semi", BROADCAST_ROWS)
     reduced = top_n_per_group(sited, ["server_address_id"], n, order, rank_col="_address_rank")
-    return probe_facts(reduced.drop("_address_rank"), t.servers, t.addresses, t.sites, _MEASUREMENT)
+    return probe_facts(reduced, t.servers, t.addresses, t.sites, probes.columns)
 
 
 def most_recent_probes_per_owner(t: Tables, n: int = RECENT_PROBES) -> DataFrame:
     """Each owner's ``n`` newest joined probes, ranked from 1."""
     order = [F.desc("time_request_sent"), F.desc("probe_attempt_id")]
-    facts = _owner_candidates(t, t.probes, n, order)
+    columns = [*_RANKED, "round_trip_us"]
+    facts = _owner_candidates(t, t.probes.select(*columns), n, order)
     top = top_n_per_group(facts, ["owner_id"], n, order)
     return top.select(
         "owner_id",
@@ -116,7 +112,8 @@ def most_recent_probes_per_owner(t: Tables, n: int = RECENT_PROBES) -> DataFrame
 def largest_offsets_per_owner(t: Tables, n: int = RECENT_PROBES) -> DataFrame:
     """Each owner's ``n`` probes with the largest offset magnitude, ranked from 1."""
     order = [F.abs("utc_offset_us").desc(), F.desc("probe_attempt_id")]
-    facts = _owner_candidates(t, t.probes.where(F.col("utc_offset_us").isNotNull()), n, order)
+    known = t.probes.where(F.col("utc_offset_us").isNotNull())
+    facts = _owner_candidates(t, known.select(*_RANKED), n, order)
     top = top_n_per_group(facts, ["owner_id"], n, order)
     return top.select(
         "owner_id",
