@@ -52,3 +52,9 @@ def test_large_registry_path_gives_the_same_rankings(spark, monkeypatch):
                                                rankings.largest_offsets_per_owner,
                                                rankings.latest_probe_per_address)]
     assert small == large
+
+
+def test_rankings_sort_probes_before_names_are_joined(spark):
+    t = read_tables(spark, data_dir("sf0.001"))
+    for ranked in (rankings.largest_offsets_per_owner(t), rankings.most_recent_probes_per_owner(t)):
+        assert "WindowGroupLimit [server_address_id" in _plan(ranked)
