@@ -49,16 +49,15 @@ def read_report_stream(spark: SparkSession, path: str, batch_size: int = BATCH_S
     return _read_stream(spark, path, PROBE_REPORTS_SCHEMA, batch_size)
 
 
-def _static_join(stream: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Stream-static join; the static side is broadcast only when its size is checked."""
-    if has_at_most(dim, RESENT_ROWS):
-        return stream.join(F.broadcast(dim), key)
-    return stream.join(dim, key)
+def _static_side(dim: DataFrame, bound: DataFrame) -> DataFrame:
+    """``dim`` broadcast if ``bound`` has few rows, else kept from being broadcast by its size on disk."""
+    return dim.hint("broadcast" if has_at_most(bound, RESENT_ROWS) else "merge")
 
 
 def _joined(stream: DataFrame, t: Tables) -> DataFrame:
-    facts = _static_join(stream, address_dimension(t.servers, t.addresses), "server_address_id")
-    return _static_join(facts, t.sites, "probe_site_id")
+    addresses = address_dimension(_static_side(t.servers, t.servers), t.addresses)
+    facts = stream.join(_static_side(addresses, t.addresses), "server_address_id")
+    return facts.join(_static_side(t.sites, t.sites), "probe_site_id")
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -121,3 +121,11 @@ def test_small_files_share_a_batch(spark, out_dir):
     read_tables(spark, data_dir("sf0.001")).probes.repartition(6).write.parquet(source)
     jobs.stream_latest_probe_time(spark, source, out)
     assert [name for name in os.listdir(f"{out}/_checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_large_registries_are_not_broadcast_for_being_small_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(streams, "RESENT_ROWS", 0)
+    t = read_tables(spark, data_dir("sf0.001"))
+    joined = streams.unanswered_probes_stream(t.probes, t)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert multiset(rows_of(joined)) == multiset(rows_of(views.unanswered_probes(t)))
