@@ -119,4 +119,5 @@ def add_line_quality(
             ("lost_share", pa.float64()), ("kept", pa.bool_()), ("cleaned_text", pa.string()),
         ]))
 
-    return df.withColumn(result_col, judged(F.col(text_col)))
+    # Marked so that a filter on the result doesn't have every text judged twice.
+    return df.withColumn(result_col, judged.asNondeterministic()(F.col(text_col)))

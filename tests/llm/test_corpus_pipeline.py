@@ -36,3 +36,9 @@ def test_pipeline(spark, out_dir, labelled):
 def test_no_documents(spark, out_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{out_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, out_dir).collect() == []
+
+
+def test_each_text_is_judged_once(spark, out_dir):
+    docs = spark.createDataFrame(corpus(True), SCHEMA)
+    plan = corpus_pipeline.clean_lines(spark, docs, out_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
