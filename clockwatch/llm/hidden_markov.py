@@ -25,7 +25,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clockwatch.llm.scratch import written
-from clockwatch.llm.texts import utf8_values
+from clockwatch.llm.texts import slices_by_size, utf8_values
 
 END = b"\n"  # never inside a word
 FREQUENT_WORDS = 1 << 17
@@ -47,9 +47,11 @@ SETTLED = 1e-4
 STEP = 1.9  # below 2, longer steps still lead to the same place
 NEXT_GROUPS = 128
 PAIRS_SETTLED = 1e-5
-TEXTS_AT_ONCE = 1000
-TRAINED_AT_ONCE = 1 << 21
+TEXT_BYTES_AT_ONCE = 1 << 22
+# Every step over texts side by side has a fixed cost, and there are as many as the longest text has words.
+SIDE_BY_SIDE = 1 << 22
 TOKENS_AT_ONCE = 1 << 17
+PORTIONS_KEPT = 8
 SMOOTHING = 0.5
 
 TEXT_SCHEMA = (
@@ -157,13 +159,13 @@ class States:
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each class sequence, all texts side by side."""
         order, steps = side_by_side(texts)
-        total, now = np.zeros(len(texts)), np.tile(self.start, (len(texts), 1))
-        for t, classes in enumerate(steps):
-            n = len(classes)
-            now = (now[:n] @ self.moves if t else now) * self.emits[classes]
-            scale = now.sum(axis=1)
-            now /= scale[:, None]
-            total[:n] += np.log10(scale)
+        total, last = np.zeros(len(texts)), None
+        for portion in portions_of(steps):
+            ahead, scales = self.forward(portion, last)
+            sizes = np.array([len(step) for step in portion])
+            text = np.arange(len(scales)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            total += np.bincount(text, np.log10(scales), len(texts))
+            last = ahead[-sizes[-1] :].copy()
         out = np.empty(len(texts))
         out[order] = total
         return out
@@ -183,22 +185,33 @@ class Counts:
         """Forward and backward passes over whole class sequences, all side by side.
 
         Long texts are worked off in portions of positions: a first forward
-        pass keeps the states between portions, so memory stays bounded.
+        pass keeps the states between portions, so memory stays bounded.  The
+        last portions, which have the most positions, are kept whole.
         """
         _, steps = side_by_side(texts)
-        portions, before = [*portions_of(steps)], [None]
-        for portion in portions[:-1]:
-            before.append(states.forward(portion, before[-1])[0][-len(portion[-1]) :].copy())
+        portions, before, kept = [*portions_of(steps)], [None], {}
+        for i, portion in enumerate(portions):
+            if i >= len(portions) - PORTIONS_KEPT:
+                kept[i] = states.forward(portion, before[-1])
+                before.append(kept[i][0][-len(portion[-1]) :])
+            else:
+                before.append(states.forward(portion, before[-1])[0][-len(portion[-1]) :].copy())
         total = cls(np.zeros(STATES), np.zeros_like(states.moves), np.zeros_like(states.emits))
         back = np.ones((0, STATES))
-        for portion, last in zip(reversed(portions), reversed(before)):
-            back = total.add(states, portion, last, back)
+        for i in reversed(range(len(portions))):
+            ahead, scales = kept.pop(i, None) or states.forward(portions[i], before[i])
+            back = total.add(states, portions[i], before[i], back, ahead, scales)
         total.moves *= states.moves
         return total
 
-    def add(self, states: States, steps: list[np.ndarray], last: np.ndarray | None, back: np.ndarray) -> np.ndarray:
-        """Add the counts of some positions, between the states ``last`` before and ``back`` after them."""
-        ahead, scales = states.forward(steps, last)
+    def add(
+        self, states: States, steps: list[np.ndarray], last: np.ndarray | None, back: np.ndarray,
+        ahead: np.ndarray, scales: np.ndarray,
+    ) -> np.ndarray:
+        """Add the counts of some positions, between the states ``last`` before and ``back`` after them.
+
+        ``ahead`` and ``scales`` are what the forward pass found at these positions.
+        """
         classes, sizes = np.concatenate(steps), np.array([len(step) for step in steps])
         weighed = states.emits.take(classes, axis=0)
         weighed /= scales[:, None]
@@ -272,6 +285,14 @@ def portions_of(steps: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
     yield steps[start:]
 
 
+def sliced(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Consecutive rows with about ``most_bytes`` in a column, and the values of that column."""
+    at = 0
+    for values in slices_by_size(utf8_values(batch[column]), most_bytes):
+        yield batch.slice(at, len(values)), values
+        at += len(values)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """Training counts: ``word`` (binary) and ``n``."""
 
@@ -306,24 +327,25 @@ def classed_texts(texts: DataFrame, frequent: Frequent) -> DataFrame:
 
     def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, known = TaskContext.get().partitionId() << 33, table.value
-        parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
-        for batch in parts:
-            columns: list[list] = [[], [], [], [], []]
-            for text in utf8_values(batch["text"]):
-                words = words_of(text)
-                ranks = np.fromiter((known.ranks.get(word, -1) for word in words), np.int64, len(words))
-                seen = ranks >= 0
-                classes = np.zeros(len(words), np.uint16)
-                classes[seen] = known.classes[ranks[seen]]
-                rare = [words[i] for i in np.flatnonzero(~seen).tolist()]
-                classes[~seen] = [shared_class(word) for word in rare]
-                log_counts = float(known.log_counts[ranks[seen]].sum())
-                for column, value in zip(columns, (len(words), int(seen.sum()), log_counts, classes.tobytes(), rare)):
-                    column.append(value)
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary()))
+        parts = (part for batch in batches for part in sliced(batch, "text", TEXT_BYTES_AT_ONCE))
+        for batch, texts in parts:
+            words = [words_of(text) for text in texts]
+            lengths = np.fromiter(map(len, words), np.int64, len(words))
+            flat, ends = [*chain.from_iterable(words)], np.concatenate([[0], np.cumsum(lengths)])
+            ranks = np.fromiter(map(known.ranks.get, flat, repeat(-1)), np.int64, len(flat))
+            seen = ranks >= 0
+            classes, log_counts = np.empty(len(flat), np.uint16), np.zeros(len(flat))
+            classes[seen], log_counts[seen] = known.classes[ranks[seen]], known.log_counts[ranks[seen]]
+            rare = [flat[i] for i in np.flatnonzero(~seen).tolist()]
+            classes[~seen] = [shared_class(word) for word in rare]
+            n_frequent = np.add.reduceat(seen, ends[:-1], dtype=np.int64)
+            rare_ends = np.concatenate([[0], np.cumsum(lengths - n_frequent)])
+            sequences = [part.tobytes() for part in np.split(classes, ends[1:-1])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(row, row + len(batch)), pa.int64()), batch["id"], batch["training"],
-                 *map(pa.array, columns, types)],
+                 pa.array(lengths), pa.array(n_frequent), pa.array(np.add.reduceat(log_counts, ends[:-1])),
+                 pa.array(sequences, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(rare, pa.binary()))],
                 ["row", "id", "training", "n_tokens", "n_frequent", "log_counts", "classes", "rare"],
             )
             row += len(batch)
@@ -341,7 +363,7 @@ def summed(training: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray],
             for value in batch["classes"]:
                 texts.append(np.frombuffer(value.as_buffer(), np.uint16))
                 tokens += len(texts[-1])
-                if tokens >= TRAINED_AT_ONCE:
+                if tokens >= SIDE_BY_SIDE:
                     total += count(texts)
                     texts, tokens = [], 0
             if texts:
@@ -430,9 +452,9 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     states.emits = states.emits / (n + SMOOTHING * (words + 1))[:, None]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
-        for batch in parts:
-            texts = [np.frombuffer(value, np.uint16) for value in batch["classes"].to_pylist()]
+        parts = (part for batch in batches for part in sliced(batch, "classes", 2 * SIDE_BY_SIDE))
+        for batch, values in parts:
+            texts = [np.frombuffer(value, np.uint16) for value in values]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[name] for name in KEPT), pa.array(states.log_likelihoods(texts))], [*KEPT, "states"]
             )

@@ -288,6 +288,21 @@ def test_hidden_markov_long_texts_in_portions(monkeypatch):
     assert whole.log_likelihood == pytest.approx(states.log_likelihoods(texts).sum() * np.log(10))
 
 
+def test_hidden_markov_passes_forward_once(monkeypatch):
+    states = hidden_markov.States.first_guess(np.full(6, 1 / 6))
+    texts = [np.arange(n).astype(np.uint16) % 6 for n in (40, 200)]
+    forward, seen = hidden_markov.States.forward, []
+
+    def counted(self, steps, last):
+        seen.extend(map(len, steps))
+        return forward(self, steps, last)
+
+    monkeypatch.setattr(hidden_markov.States, "forward", counted)
+    monkeypatch.setattr(hidden_markov, "TOKENS_AT_ONCE", 50)
+    hidden_markov.Counts.expected(states, texts)
+    assert sum(seen) == 240
+
+
 def test_scores(docs, empty):
     from pyspark.sql import functions as F
 
