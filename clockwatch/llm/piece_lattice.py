@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ from clockwatch.llm.pieces import Pieces
 WORD = regex.compile(r" *[\p{L}\p{M}]+| *[^\p{L}\p{M} \n]+| +|\n")
 # A text's parts each follow a space; of several spaces the others belong to the part.
 PART = re.compile(r" ( *[^ ]*)")
-TEXTS_AT_ONCE = 2000
+# Texts and ids that a worker has in hand at once, beside the batch it was given.
+TEXT_BYTES_AT_ONCE = 4_000_000
+IDS_AT_ONCE = 500_000
 # Characters whose edges are held at once; a longer word is taken by itself.
 LATTICE_CHARACTERS = 100_000
 CHARACTER_BITS = 21
@@ -109,10 +113,9 @@ class PieceTable:
         lengths = np.array([*map(len, words)], np.int64)
         order = np.argsort(-lengths, kind="stable")
         lengths = lengths[order]
-        block = np.cumsum(lengths) // LATTICE_CHARACTERS
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)]
         done = [
-            self._best_paths([words[i] for i in order[a:b].tolist()], lengths[a:b]) for a, b in zip(cuts, cuts[1:])
+            self._best_paths([words[i] for i in order[a:b].tolist()], lengths[a:b])
+            for a, b in _slices(lengths, LATTICE_CHARACTERS)
         ]
         ids, sizes = (np.concatenate(column) for column in zip(*done))
         return _cut(ids, sizes).take(pa.array(np.argsort(order)))
@@ -141,6 +144,12 @@ class PieceTable:
         return pa.ListArray.from_arrays(pa.array(places[ends]), pa.array(ids))
 
 
+def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Start and end of consecutive slices whose sizes add up to about ``most``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+    return pairwise([0, *cuts.tolist(), len(sizes)])
+
+
 def _strings(column: pa.Array) -> list[str]:
     return column.to_numpy(zero_copy_only=False).tolist()
 
@@ -174,11 +183,11 @@ def encode(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [
-                table.value.encode(batch[text_col].slice(start, TEXTS_AT_ONCE).to_pylist())
-                for start in range(0, max(1, len(batch)), TEXTS_AT_ONCE)
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(lists)], schema.names)
+            sizes = pc.binary_length(batch[text_col]).fill_null(0).to_numpy().astype(np.int64)
+            for start, end in _slices(sizes, TEXT_BYTES_AT_ONCE):
+                part = batch.slice(start, end - start)
+                lists = table.value.encode(part[text_col].to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], schema.names)
 
     # Not a function of a column: that would be computed again for every column made from its result.
     return docs.mapInArrow(encoded, schema)
@@ -202,9 +211,10 @@ def decode(df: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", result_col
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         known = pa.array(table.value, pa.binary())
-        return pa.array([
-            text for start in range(0, len(lists), TEXTS_AT_ONCE)
-            for text in spelled(lists.slice(start, TEXTS_AT_ONCE), known)
-        ], pa.string())
+        sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        return pa.concat_arrays([
+            pa.array(spelled(lists.slice(start, end - start), known), pa.string())
+            for start, end in _slices(sizes, IDS_AT_ONCE)
+        ])
 
     return df.withColumn(result_col, decoded(F.col(ids_col)))

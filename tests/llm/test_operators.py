@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -209,6 +210,16 @@ def test_pieces(docs, empty, pieces):
     assert piece_lattice.encode(empty, pieces).count() == token_counts.add_token_count(empty, pieces).count() == 0
 
 
+def test_encoding_has_few_texts_in_hand(spark, pieces, monkeypatch):
+    docs = spark.createDataFrame([("a",)], "text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    encoded = piece_lattice.encode(docs, pieces)
+    batch = pa.RecordBatch.from_pydict({"text": [None, *["word " * 100_000] * 20, ""]})
+    parts = list(encoded(iter([batch])))
+    assert pa.Table.from_batches(parts)["text"].to_pylist() == batch["text"].to_pylist()
+    assert max(sum(len(text or "") for text in part["text"].to_pylist()) for part in parts) < 5_000_000
+
+
 def test_hidden_markov_likelihood_and_counts():
     rng = np.random.default_rng(0)
     states = hidden_markov.States.first_guess(np.full(6, 1 / 6))
