@@ -21,15 +21,15 @@ text ends with an end token.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, chain, repeat
+from itertools import accumulate, repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ STEP = 1.9  # below 2, longer steps still lead to the same place
 NEXT_GROUPS = 128
 PAIRS_SETTLED = 1e-5
 TEXT_BYTES_AT_ONCE = 1 << 22
+COUNTED_BYTES_AT_ONCE = 1 << 24
 # Every step over texts side by side has a fixed cost, and there are as many as the longest text has words.
 SIDE_BY_SIDE = 1 << 22
 TOKENS_AT_ONCE = 1 << 17
@@ -60,8 +61,14 @@ TEXT_SCHEMA = (
 )
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, end to end and without end tokens, and how many each text has."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = parts.flatten()
+    # White space at either end of a text leaves an empty part there.
+    full = pc.binary_length(words).to_numpy() > 0
+    before = np.concatenate([[0], np.cumsum(full)])
+    return words.filter(pa.array(full)), np.diff(before[parts.offsets.to_numpy()])
 
 
 def shared_class(word: bytes) -> int:
@@ -141,18 +148,23 @@ class States:
         )
         return States(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
+    def emitted(self, classes: np.ndarray) -> np.ndarray:
+        """Each state's probability (by row) of each of some classes."""
+        # Clipping changes nothing here, but is faster than checking each class.
+        return self.emits.T.take(classes, axis=1, mode="clip")
+
     def forward(self, steps: list[np.ndarray], last: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Scaled forward probabilities and their scales, position after position.
+        """Scaled forward probabilities (state by token) and their scales, position after position.
 
         ``last`` has those of the position before; without it the texts start.
         """
-        ahead = self.emits.take(np.concatenate(steps), axis=0)
-        scales, at, ones = np.empty(len(ahead)), 0, np.ones(STATES)
+        ahead = self.emitted(np.concatenate(steps))
+        scales, at, ones = np.empty(ahead.shape[1]), 0, np.ones(STATES)
         for n in map(len, steps):
-            now = ahead[at : at + n]
-            now *= self.start if last is None else last[:n] @ self.moves
-            scale = scales[at : at + n] = now @ ones
-            now /= scale[:, None]
+            now = ahead[:, at : at + n]
+            now *= self.start[:, None] if last is None else self.moves.T @ last[:, :n]
+            scale = scales[at : at + n] = ones @ now
+            now *= 1 / scale
             last, at = now, at + n
         return ahead, scales
 
@@ -165,7 +177,7 @@ class States:
             sizes = np.array([len(step) for step in portion])
             text = np.arange(len(scales)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             total += np.bincount(text, np.log10(scales), len(texts))
-            last = ahead[-sizes[-1] :].copy()
+            last = ahead[:, -sizes[-1] :].copy()
         out = np.empty(len(texts))
         out[order] = total
         return out
@@ -193,11 +205,11 @@ class Counts:
         for i, portion in enumerate(portions):
             if i >= len(portions) - PORTIONS_KEPT:
                 kept[i] = states.forward(portion, before[-1])
-                before.append(kept[i][0][-len(portion[-1]) :])
+                before.append(kept[i][0][:, -len(portion[-1]) :])
             else:
-                before.append(states.forward(portion, before[-1])[0][-len(portion[-1]) :].copy())
+                before.append(states.forward(portion, before[-1])[0][:, -len(portion[-1]) :].copy())
         total = cls(np.zeros(STATES), np.zeros_like(states.moves), np.zeros_like(states.emits))
-        back = np.ones((0, STATES))
+        back = np.ones((STATES, 0))
         for i in reversed(range(len(portions))):
             ahead, scales = kept.pop(i, None) or states.forward(portions[i], before[i])
             back = total.add(states, portions[i], before[i], back, ahead, scales)
@@ -210,28 +222,28 @@ class Counts:
     ) -> np.ndarray:
         """Add the counts of some positions, between the states ``last`` before and ``back`` after them.
 
-        ``ahead`` and ``scales`` are what the forward pass found at these positions.
+        ``ahead`` and ``scales`` are what the forward pass found at these positions;
+        ``ahead`` is overwritten.
         """
-        classes, sizes = np.concatenate(steps), np.array([len(step) for step in steps])
-        weighed = states.emits.take(classes, axis=0)
-        weighed /= scales[:, None]
-        backs, end = np.ones_like(ahead), len(ahead)
-        for n in sizes[::-1].tolist():
+        classes = np.concatenate(steps)
+        weighed = states.emitted(classes)
+        weighed *= 1 / scales
+        starts = [0, *accumulate(map(len, steps))]
+        for i in reversed(range(len(steps))):
+            start, end = starts[i : i + 2]
+            now = weighed[:, start:end]
             # Texts that end here have nothing after them.
-            backs[end - n : end - n + len(back)] = back
-            now = weighed[end - n : end]
-            now *= backs[end - n : end]
-            back = now @ states.moves.T
-            end -= n
-        first, posteriors = sizes[0], ahead * backs
-        previous = np.arange(first, len(ahead)) - np.repeat(sizes[:-1], sizes[1:])
-        self.moves += ahead.take(previous, axis=0).T @ weighed[first:]
+            reached = back.shape[1]
+            now[:, :reached] *= back
+            ahead[:, start : start + reached] *= back
+            previous = ahead[:, starts[i - 1] : start] if i else last
+            if previous is not None:
+                self.moves += previous[:, : end - start] @ now.T
+            back = states.moves @ now
         if last is None:
-            self.start += posteriors[:first].sum(axis=0)
-        else:
-            self.moves += last[:first].T @ weighed[:first]
+            self.start += ahead[:, : starts[1]].sum(axis=1)
         for state in range(STATES):
-            self.emits[:, state] += np.bincount(classes, posteriors[:, state], len(self.emits))
+            self.emits[:, state] += np.bincount(classes, ahead[state], len(self.emits))
         self.log_likelihood += float(np.log(scales).sum())
         return back
 
@@ -298,12 +310,10 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in utf8_values(batch[0]):
-                counts.update(words_of(text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"]
-            )
+            for part, _ in sliced(batch, "text", COUNTED_BYTES_AT_ONCE):
+                words, n = words_of(part["text"])[0].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([words.cast(pa.binary()), n], ["word", "n"])
+                yield pa.RecordBatch.from_pydict({"word": [END], "n": [len(part)]})
 
     return texts.mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -328,24 +338,27 @@ def classed_texts(texts: DataFrame, frequent: Frequent) -> DataFrame:
     def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, known = TaskContext.get().partitionId() << 33, table.value
         parts = (part for batch in batches for part in sliced(batch, "text", TEXT_BYTES_AT_ONCE))
-        for batch, texts in parts:
-            words = [words_of(text) for text in texts]
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
-            flat, ends = [*chain.from_iterable(words)], np.concatenate([[0], np.cumsum(lengths)])
-            ranks = np.fromiter(map(known.ranks.get, flat, repeat(-1)), np.int64, len(flat))
-            seen = ranks >= 0
-            classes, log_counts = np.empty(len(flat), np.uint16), np.zeros(len(flat))
-            classes[seen], log_counts[seen] = known.classes[ranks[seen]], known.log_counts[ranks[seen]]
-            rare = [flat[i] for i in np.flatnonzero(~seen).tolist()]
-            classes[~seen] = [shared_class(word) for word in rare]
+        for batch, _ in parts:
+            words, lengths = words_of(batch["text"])
+            words = words.dictionary_encode()
+            distinct = [*words.dictionary.cast(pa.binary()).to_pylist(), END]
+            ranks = np.fromiter(map(known.ranks.get, distinct, repeat(-1)), np.int64, len(distinct))
+            ranked = ranks >= 0
+            classes, log_counts = np.empty(len(distinct), np.uint16), np.zeros(len(distinct))
+            classes[ranked], log_counts[ranked] = known.classes[ranks[ranked]], known.log_counts[ranks[ranked]]
+            classes[~ranked] = [shared_class(distinct[i]) for i in np.flatnonzero(~ranked).tolist()]
+            flat = np.insert(words.indices.to_numpy(), np.cumsum(lengths), len(distinct) - 1)
+            lengths += 1
+            ends, seen = np.concatenate([[0], np.cumsum(lengths)]), ranked[flat]
+            rare = pa.array(distinct, pa.binary()).take(pa.array(flat[~seen]))
             n_frequent = np.add.reduceat(seen, ends[:-1], dtype=np.int64)
             rare_ends = np.concatenate([[0], np.cumsum(lengths - n_frequent)])
-            sequences = [part.tobytes() for part in np.split(classes, ends[1:-1])]
+            sequences = [part.tobytes() for part in np.split(classes[flat], ends[1:-1])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(row, row + len(batch)), pa.int64()), batch["id"], batch["training"],
-                 pa.array(lengths), pa.array(n_frequent), pa.array(np.add.reduceat(log_counts, ends[:-1])),
+                 pa.array(lengths), pa.array(n_frequent), pa.array(np.add.reduceat(log_counts[flat], ends[:-1])),
                  pa.array(sequences, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(rare, pa.binary()))],
+                 pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rare)],
                 ["row", "id", "training", "n_tokens", "n_frequent", "log_counts", "classes", "rare"],
             )
             row += len(batch)

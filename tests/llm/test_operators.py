@@ -237,6 +237,14 @@ def test_hidden_markov_likelihood_and_counts():
     assert better.emits.sum(axis=0) == pytest.approx(1)
 
 
+def test_hidden_markov_words_equal_split_bytes():
+    texts = ["", None, " \t\n\v\f\r", " A  b\x0bÉa\xa0B\x1cc\x85d ", "x", "\nÀ\u2003Z Z"]
+    words, lengths = hidden_markov.words_of(pa.array(texts, pa.string()))
+    want = [(text or "").encode().lower().split() for text in texts]
+    assert words.cast(pa.binary()).to_pylist() == [word for text in want for word in text]
+    assert lengths.tolist() == [*map(len, want)]
+
+
 def test_hidden_markov_learns_from_all_texts(spark):
     rng = np.random.default_rng(3)
     share = np.full(40, 1 / 40)
